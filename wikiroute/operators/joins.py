@@ -1,0 +1,33 @@
+"""Joins against small dimension tables, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows, counting no further than that."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a large ``fact`` table to a dimension table.
+
+    The dimension is broadcast when a bounded count shows it has at most
+    ``max_rows`` rows, so the fact side is never shuffled; a larger
+    dimension falls back to a shuffled join that Spark plans itself.
+    """
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on=on, how=how)
