@@ -94,3 +94,40 @@ class VersionedTable:
         fs, _, jvm = _fs(self.spark, folder)
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMMIT_MARKER}"), False).close()
         return version
+
+
+class BatchSnapshots:
+    """Snapshots of a table written by a streaming ``foreachBatch`` sink, one per micro-batch.
+
+    Snapshot ``n`` is written from batch ``n`` and published by a marker
+    file.  A batch replayed after a failure rewrites its own snapshot with
+    the same content, so the sink is exactly once; readers take the newest
+    published snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._versions = VersionedTable(spark, root)
+
+    def latest_before(self, batch_id: int) -> int | None:
+        published = [n for n, done in self._versions._versions() if done and n < batch_id]
+        return published[-1] if published else None
+
+    def read(self, part: str = "data", before: int | None = None, schema: str | None = None) -> DataFrame | None:
+        """Newest published snapshot, or the newest one older than batch ``before``."""
+        versions = [n for n, done in self._versions._versions() if done and (before is None or n < before)]
+        if not versions:
+            return self.spark.createDataFrame([], schema) if schema else None
+        return self.spark.read.parquet(f"{self._versions._folder(versions[-1])}/{part}")
+
+    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        """Write and publish the snapshot of batch ``batch_id``, replacing a half-written one."""
+        folder = self._versions._folder(batch_id)
+        fs, _, jvm = _fs(self.spark, folder)
+        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMMIT_MARKER}")
+        if fs.exists(marker):
+            return
+        for name, frame in parts.items():
+            frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+        fs.create(marker, True).close()
