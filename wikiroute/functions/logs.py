@@ -70,13 +70,35 @@ def user_id(tokens: str | Column = "tokens") -> Column:
     return field(tokens, USER_FIELD)
 
 
+def param_pattern(key: str) -> str:
+    """Regex matching a request piece that starts with ``key=``, up to the end of its value.
+
+    Pieces are separated by ``?`` and ``&``, so a piece starts at the start
+    of the request or right after one of them; the value runs to the next
+    ``=``, ``?`` or ``&``.  The key is quoted, so it matches literally.
+    """
+    return r"(^|[?&])\Q" + key + r"\E=[^?&=]*"
+
+
+def request_param(key: str, request: str | Column) -> Column:
+    """Value of parameter ``key`` in a request string (the first matching piece wins).
+
+    NULL when no piece starts with ``key=`` or the request is NULL; ``key=``
+    gives ``''``.  A regular expression over the request, which Spark
+    compiles once and runs in generated code, with no arrays built.
+    """
+    match = F.nullif(F.regexp_extract(_col(request), param_pattern(key), 0), F.lit(""))
+    return F.substring_index(match, "=", -1)
+
+
 def param_value(key: str, parameters: str | Column = "parameters") -> Column:
-    """Value of request parameter ``key``.
+    """Value of request parameter ``key`` from the split request pieces.
 
     The first piece that starts exactly with ``key=`` wins; its value runs
     from that ``=`` to the next ``=`` or the end.  Keys are matched
     literally and case-sensitively.  No piece, or NULL parameters, gives
-    NULL; ``key=`` gives ``''``.  Nothing is URL-decoded.
+    NULL; ``key=`` gives ``''``.  Nothing is URL-decoded.  Same result as
+    :func:`request_param` on the unsplit request.
     """
     prefix = key + "="
     hit = F.get(F.filter(_col(parameters), lambda piece: piece.startswith(prefix)), 0)

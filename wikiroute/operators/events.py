@@ -39,33 +39,28 @@ def log_user_extract(lines: DataFrame, raw: str = "raw") -> DataFrame:
 
 def request_param_lookup(lines: DataFrame, key: str, raw: str = "raw") -> DataFrame:
     """``raw`` and the ``value`` of request parameter ``key``."""
-    params = logs.request_parameters(logs.tokenize(raw))
-    return lines.select(raw, logs.param_value(key, params).alias("value"))
+    request = logs.field(logs.tokenize(raw), logs.REQUEST_FIELD)
+    return lines.select(raw, logs.request_param(key, request).alias("value"))
 
 
 def parse_events(lines: DataFrame, raw: str = "raw", keep: Sequence[str] = ()) -> DataFrame:
     """Typed views: ``user_id``, ``timestamp``, ``article_id``, ``wiki_id``, after the ``keep`` columns.
 
-    One row per line, none dropped.  Each line is split once: the parsed
-    fields are emitted through ``inline`` of a one-element array, which
-    Catalyst cannot copy into later filters, so a filter on the ids does not
-    repeat the splitting.
+    One row per line, none dropped.  Each line is split once, and the four
+    fields are emitted through ``inline`` of a one-element array: Catalyst
+    cannot copy generator output into later filters, so a filter on the ids
+    does not repeat the parsing.
     """
-    tokens = logs.tokenize(raw)
-    params = logs.request_parameters(tokens)
-    parsed = F.struct(
-        logs.user_id(tokens).alias("user_id"),
-        logs.event_time(tokens).alias("timestamp"),
-        params.alias("parameters"),
-    )
-    stage = lines.select(*keep, F.inline(F.array(parsed)))
-    return stage.select(
-        *keep,
-        "user_id",
-        "timestamp",
-        logs.param_value(logs.ARTICLE_KEY, "parameters").alias("article_id"),
-        logs.param_value(logs.WIKI_KEY, "parameters").alias("wiki_id"),
+    tokens = F.inline(F.array(F.struct(logs.tokenize(raw).alias("_tokens"))))
+    split = lines.select(*keep, tokens)
+    request = logs.field("_tokens", logs.REQUEST_FIELD)
+    fields = F.struct(
+        logs.user_id("_tokens").alias("user_id"),
+        logs.event_time("_tokens").alias("timestamp"),
+        logs.request_param(logs.ARTICLE_KEY, request).alias("article_id"),
+        logs.request_param(logs.WIKI_KEY, request).alias("wiki_id"),
     )
+    return split.select(*keep, F.inline(F.array(fields)))
 
 
 def is_complete(article: str = "article_id", wiki: str = "wiki_id") -> Column:
@@ -107,12 +102,12 @@ QUARANTINE_REASONS = ("fields", "time", "article", "wiki")
 def quarantine_reason(raw: str = "raw") -> Column:
     """First failing check of a line, or NULL when it gives a complete, timed view."""
     tokens = logs.tokenize(raw)
-    params = logs.request_parameters(tokens)
+    request = logs.field(tokens, logs.REQUEST_FIELD)
     return (
         F.when(F.size(tokens) < 5, F.lit("fields"))
         .when(logs.event_time(tokens).isNull(), F.lit("time"))
-        .when(logs.param_value(logs.ARTICLE_KEY, params).isNull(), F.lit("article"))
-        .when(logs.param_value(logs.WIKI_KEY, params).isNull(), F.lit("wiki"))
+        .when(logs.request_param(logs.ARTICLE_KEY, request).isNull(), F.lit("article"))
+        .when(logs.request_param(logs.WIKI_KEY, request).isNull(), F.lit("wiki"))
     )
 
 

@@ -133,7 +133,7 @@ def site_catalog_mismatch(lines: DataFrame, wikis: DataFrame) -> DataFrame:
     parsed = lines.select(
         logs.field(tokens, logs.SITE_FIELD).alias("site"),
         logs.field(tokens, logs.LANG_FIELD).alias("lang"),
-        logs.param_value(logs.WIKI_KEY, logs.request_parameters(tokens)).alias("wiki_id"),
+        logs.request_param(logs.WIKI_KEY, logs.field(tokens, logs.REQUEST_FIELD)).alias("wiki_id"),
     ).where(F.col("wiki_id").isNotNull())
     catalog = wikis.select("wiki_id", F.col("site").alias("cat_site"), F.col("lang").alias("cat_lang"), F.lit(True).alias("known"))
     joined = join_dimension(parsed, catalog, on="wiki_id", how="left")
