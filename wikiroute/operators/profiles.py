@@ -157,12 +157,17 @@ def merge_state(state: DataFrame, complete: DataFrame, run_at: dt.datetime) -> D
         F.lit(False).alias("_in_log"),
     )
     both = state_part.unionByName(log_part)
-    # Each end of either part is a candidate for both new ends.
+    # Each end of either part is a candidate for both new ends; a user
+    # absent from the log keeps its stored ends as they are.
+    from_state = ~F.col("_in_log")
+    in_log = F.max("_in_log")
     merged = both.groupBy("user_id").agg(
         F.sum("visits").alias("visits"),
-        F.least(F.min("_first"), F.min("_last")).alias("_first"),
-        F.greatest(F.max("_first"), F.max("_last")).alias("_last"),
-        F.max("_in_log").alias("_in_log"),
+        F.when(in_log, F.least(F.min("_first"), F.min("_last")))
+        .otherwise(F.max(F.when(from_state, F.col("_first")))).alias("_first"),
+        F.when(in_log, F.greatest(F.max("_first"), F.max("_last")))
+        .otherwise(F.max(F.when(from_state, F.col("_last")))).alias("_last"),
+        in_log.alias("_in_log"),
         F.max("_kept_at").alias("_kept_at"),
     )
     run_at_lit = instant(run_at)

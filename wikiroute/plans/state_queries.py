@@ -23,8 +23,9 @@ def profile_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.merge_state(profile_state(spark, tables_dir), complete(spark, tables_dir), RUN_AT)
 
 
-# DuckDB: the merged state.  Every candidate end view (the state's first
-# and last, the log's views) competes for both new ends.
+# DuckDB: the merged state.  For users with views in the log every
+# candidate end view (the state's first and last, the log's views) competes
+# for both new ends; other users keep their stored row.
 MERGED_STATE_CTE = """,
 cand AS (
   SELECT user_id, first_ts AS ts, first_article AS article, first_wiki AS wiki FROM profile_state
@@ -38,8 +39,12 @@ log_visits AS (SELECT user_id, count(*) AS n FROM complete GROUP BY user_id),
 merged AS (
   SELECT f.user_id,
          coalesce(s.visits, 0) + coalesce(v.n, 0) AS visits,
-         f.ts AS first_ts, f.article AS first_article, f.wiki AS first_wiki,
-         l.ts AS last_ts, l.article AS last_article, l.wiki AS last_wiki,
+         CASE WHEN v.n IS NULL THEN s.first_ts ELSE f.ts END AS first_ts,
+         CASE WHEN v.n IS NULL THEN s.first_article ELSE f.article END AS first_article,
+         CASE WHEN v.n IS NULL THEN s.first_wiki ELSE f.wiki END AS first_wiki,
+         CASE WHEN v.n IS NULL THEN s.last_ts ELSE l.ts END AS last_ts,
+         CASE WHEN v.n IS NULL THEN s.last_article ELSE l.article END AS last_article,
+         CASE WHEN v.n IS NULL THEN s.last_wiki ELSE l.wiki END AS last_wiki,
          CASE WHEN v.n IS NOT NULL THEN TIMESTAMPTZ '2024-05-08 00:00:00+00' ELSE s.updated_at END AS updated_at
   FROM ranked_c f JOIN ranked_c l ON f.user_id = l.user_id AND f.up = 1 AND l.down = 1
   LEFT JOIN profile_state s ON s.user_id = f.user_id
