@@ -174,8 +174,12 @@ def start_watermarked_hourly_views(
 ) -> StreamingQuery:
     """Hourly views per wiki, each window written once after the watermark passes it.
 
-    Lines arriving more than ``watermark`` behind the latest event time seen
-    are dropped, and a window's row is final when appended.
+    The watermark trails the latest event time seen by ``watermark``.  A
+    window is finalized, appended once and its state dropped when the
+    watermark passes its end; lines for a finalized window are dropped.
+    Lines behind the watermark whose window is still open (the watermark
+    moves between micro-batches) are still counted, as Spark guarantees
+    only that lines within the delay are never lost.
     """
     timed = _timed_complete(lines)
     windows = (
