@@ -111,9 +111,35 @@ def quarantine_reason(raw: str = "raw") -> Column:
     )
 
 
+def parse_checked(lines: DataFrame, raw: str = "raw", keep: Sequence[str] = ("raw", "log_file", "line_no")) -> DataFrame:
+    """The ``keep`` columns, the four event fields and ``reason``, parsing each line once.
+
+    ``reason`` is the first failing quarantine check (NULL for a line that
+    gives a complete, timed view), computed from the parsed fields.
+    """
+    tokens = F.inline(F.array(F.struct(logs.tokenize(raw).alias("_tokens"))))
+    split = lines.select(*keep, tokens)
+    request = logs.field("_tokens", logs.REQUEST_FIELD)
+    fields = F.struct(
+        F.size("_tokens").alias("_fields"),
+        logs.user_id("_tokens").alias("user_id"),
+        logs.event_time("_tokens").alias("timestamp"),
+        logs.request_param(logs.ARTICLE_KEY, request).alias("article_id"),
+        logs.request_param(logs.WIKI_KEY, request).alias("wiki_id"),
+    )
+    parsed = split.select(*keep, F.inline(F.array(fields)))
+    reason = (
+        F.when(F.col("_fields") < 5, F.lit("fields"))
+        .when(F.col("timestamp").isNull(), F.lit("time"))
+        .when(F.col("article_id").isNull(), F.lit("article"))
+        .when(F.col("wiki_id").isNull(), F.lit("wiki"))
+    )
+    return parsed.withColumn("reason", reason).drop("_fields")
+
+
 def with_quarantine_reason(lines: DataFrame, raw: str = "raw") -> DataFrame:
     """``lines`` with a ``reason`` column: the first failing check, NULL for good lines."""
-    return lines.withColumn("reason", quarantine_reason(raw))
+    return parse_checked(lines, raw, keep=lines.columns).select(*lines.columns, "reason")
 
 
 def log_quarantine(lines: DataFrame) -> DataFrame:

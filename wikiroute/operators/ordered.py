@@ -39,24 +39,30 @@ def ordered_scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     carry: Sequence[str] = (),
     running: Sequence[str] = (),
     position: str | None = None,
 ) -> DataFrame:
     """Per key, in ``order`` (ascending, NULL first): previous-row values, running sums and positions.
 
-    ``bucket`` must not decrease along ``order`` within a key.  Adds
+    ``bucket`` must not decrease along ``order`` within a key; it is an
+    expression, or the name of an existing column (which is kept, so a
+    second scan over the output reuses its partitioning).  Adds
     ``prev_<c>`` for each ``carry`` column (NULL on a key's first row),
     ``run_<c>`` with the inclusive running sum of each ``running`` column,
     and, when ``position`` is given, the 1-based place of the row under that
-    name.  Rows tied on every ``order`` column must agree on the ``carry``
-    columns (true when the carried columns are among the order columns, or
-    tied rows are identical).
+    name.  Rows tied on every ``order`` column come in the window's order,
+    so previous values of tied rows are consistent within one scan; a second
+    scan over the output sees the same order only if the ties are identical
+    rows or broken by an extra order column.
     """
     keys = list(keys)
-    b = "_scan_bucket"
-    data = rows.withColumn(b, bucket)
+    if isinstance(bucket, str):
+        b, data = bucket, rows
+    else:
+        b = "_scan_bucket"
+        data = rows.withColumn(b, bucket)
     sort = [F.col(c).asc_nulls_first() for c in order]
     inside = Window.partitionBy(*keys, b).orderBy(*sort)
     cumulative = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,12 +72,16 @@ def ordered_scan(
     for c in running:
         data = data.withColumn(f"_scan_run_{c}", F.sum(c).over(cumulative))
 
-    last_row = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                              *[F.col(c).alias(f"c_{c}") for c in carry])).alias("_scan_last")
+    # Summarise each (key, bucket) from the window's own output: its row
+    # count is the largest row number, its last row and totals are taken at
+    # that row.  Every summary column depends on the window, so the summary
+    # is computed from the rows already shuffled for it, and the last row is
+    # exactly the one the window ordered last among ties.
+    last = F.col("_scan_rn")
     summary = data.groupBy(*keys, b).agg(
-        F.count(F.lit(1)).alias("_scan_n"),
-        last_row,
-        *[F.sum(c).alias(f"_scan_tot_{c}") for c in running],
+        F.max(last).alias("_scan_n"),
+        F.max_by(F.struct(*[F.col(c).alias(f"c_{c}") for c in carry] or [F.lit(0).alias("c_")]), last).alias("_scan_last"),
+        *[F.max_by(f"_scan_run_{c}", last).alias(f"_scan_tot_{c}") for c in running],
     )
     across = Window.partitionBy(*keys).orderBy(b)
     before = across.rowsBetween(Window.unboundedPreceding, -1)

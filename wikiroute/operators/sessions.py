@@ -23,12 +23,16 @@ VIEW_ORDER = ("timestamp", "article_id", "wiki_id")
 
 
 def with_previous_view(timed_views: DataFrame, bucket_seconds: int = SCAN_BUCKET_SECONDS) -> DataFrame:
-    """Each timed view with its user's previous view: ``prev_timestamp``, ``prev_article_id``, ``prev_wiki_id``."""
+    """Each timed view with its user's previous view: ``prev_timestamp``, ``prev_article_id``, ``prev_wiki_id``.
+
+    The time bucket stays as column ``time_bucket``, so a later scan by the
+    same buckets needs no new shuffle.
+    """
     return ordered_scan(
-        timed_views.select("user_id", *VIEW_ORDER),
+        timed_views.select("user_id", *VIEW_ORDER, time_bucket("timestamp", bucket_seconds).alias("time_bucket")),
         keys=["user_id"],
         order=VIEW_ORDER,
-        bucket=time_bucket("timestamp", bucket_seconds),
+        bucket="time_bucket",
         carry=VIEW_ORDER,
     )
 
@@ -55,7 +59,7 @@ def session_views(
         flagged,
         keys=["user_id"],
         order=(*VIEW_ORDER, "_continues"),
-        bucket=time_bucket("timestamp", bucket_seconds),
+        bucket="time_bucket",
         running=["_starts"],
     )
     return numbered.select(

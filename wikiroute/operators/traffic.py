@@ -152,12 +152,7 @@ def site_catalog_mismatch(lines: DataFrame, wikis: DataFrame) -> DataFrame:
 
 def file_ingest_stats(lines: DataFrame) -> DataFrame:
     """Per landing file: rows, distinct line numbers, quarantined rows and the range of event times."""
-    tokens = logs.tokenize("raw")
-    checked = lines.select(
-        "log_file", "line_no",
-        ev.quarantine_reason("raw").alias("reason"),
-        logs.event_time(tokens).alias("ts"),
-    )
+    checked = ev.parse_checked(lines, keep=("log_file", "line_no")).withColumnRenamed("timestamp", "ts")
     return checked.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("line_no").alias("distinct_lines"),

@@ -84,10 +84,11 @@ FROM view_log"""
 
 def split_quarantine(lines: DataFrame, quarantine_path: str, events_path: str) -> None:
     """Write failing lines with their reason to one table and passing lines as typed events to another."""
-    checked = ev.with_quarantine_reason(lines.select("raw", "log_file", "line_no"))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    good = checked.where(F.col("reason").isNull()).drop("reason")
-    write_events_table(good, events_path)
+    checked = ev.parse_checked(lines)
+    bad = checked.where(F.col("reason").isNotNull()).select("raw", "log_file", "line_no", "reason")
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    good = ev.with_event_date(checked.where(F.col("reason").isNull())).select(*EVENTS_TABLE_COLUMNS)
+    write_partitioned(good, events_path, "event_date")
 
 
 def log_quarantine_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

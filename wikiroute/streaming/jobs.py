@@ -70,9 +70,9 @@ def start_quarantine(
     Two queries over the same stream, each with its own checkpoint and
     exactly-once file sink.
     """
-    checked = ev.with_quarantine_reason(lines)
+    checked = ev.parse_checked(lines)
     bad = checked.where(F.col("reason").isNotNull()).select("raw", "log_file", "line_no", "reason")
-    good = typed_event_stream(checked.where(F.col("reason").isNull()).select("raw", "log_file", "line_no"))
+    good = ev.with_event_date(checked.where(F.col("reason").isNull())).select(*EVENT_TABLE_COLUMNS)
     q1 = _trigger(
         bad.writeStream.format("parquet").option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_root}/quarantine").outputMode("append"),
