@@ -85,3 +85,41 @@ def test_command_line_runs_locally(scratch):
                    check=True, env=env, timeout=300, capture_output=True)
     text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "part-*.csv"))))
     assert "u1,false,true" in text
+
+
+def test_events_table_replaces_only_the_dates_in_its_input(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from comparison import normalized
+    from wikiroute.plans import table_jobs
+    from wikiroute.plans.log_queries import view_log
+
+    lines = view_log(spark, f"{data_root}/odd")
+    folder = os.path.join(scratch, "events")
+    table_jobs.write_events_table(lines, folder)
+    first = normalized(table_jobs.read_events_table(spark, folder).collect())
+    table_jobs.write_events_table(lines, folder)
+    assert normalized(table_jobs.read_events_table(spark, folder).collect()) == first
+    # A second input holding one date only replaces that date and keeps the rest.
+    one_day = table_jobs.typed_events(lines).where(F.col("event_date") == "2024-05-03").select("log_file", "line_no")
+    subset = lines.join(one_day, ["log_file", "line_no"], "left_semi").limit(5)
+    table_jobs.write_events_table(subset, folder)
+    after = table_jobs.read_events_table(spark, folder)
+    assert after.where("event_date = '2024-05-03'").count() == subset.count()
+    other = after.where("event_date IS NULL OR event_date <> '2024-05-03'")
+    want = table_jobs.typed_events(lines).where("event_date IS NULL OR event_date <> '2024-05-03'")
+    assert normalized(other.collect()) == normalized(want.collect())
+
+
+def test_compaction_rerun_gives_the_same_table(spark, data_root, scratch):
+    from comparison import normalized
+    from wikiroute.plans import table_jobs
+    from wikiroute.plans.log_queries import view_log
+
+    lines = view_log(spark, f"{data_root}/odd")
+    folder = os.path.join(scratch, "compact")
+    table_jobs.compact_log(lines, folder)
+    table_jobs.compact_log(lines, folder)
+    back = spark.read.parquet(folder)
+    assert normalized(back.drop("arrival_date").collect()) == normalized(lines.collect())
+    assert back.where("arrival_date IS NULL").count() == 0

@@ -61,3 +61,13 @@ def test_forecast_repeats_a_steady_daily_pattern(spark):
     got = {r.hour.hour: (r.hour.day, r.forecast_views) for r in models.hourly_views_forecast(views).collect()}
     assert len(got) == 24
     assert all(day == 8 and abs(v - (h + 1)) < 1e-9 for h, (day, v) in got.items())
+
+
+def test_heaviest_user_of_the_log_is_flagged(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    top = mq.crawler_detection(spark, folder).orderBy(F.col("lines").desc()).first()
+    from wikiroute.plans.log_queries import top_users_by_lines
+
+    heaviest = top_users_by_lines(spark, folder).where("rank = 1").first()
+    assert top.user_id == heaviest.user_id
+    assert top.reason == "share" and top.share > 0.05

@@ -27,7 +27,7 @@ def typed_events(lines: DataFrame) -> DataFrame:
 
 def write_events_table(lines: DataFrame, path: str) -> None:
     """Write the typed events of ``lines`` partitioned by event date, replacing only the dates present."""
-    write_partitioned(typed_events(lines), path, "event_date")
+    write_partitioned(typed_events(lines), path, "event_date", cluster_by=("log_file", "line_no"))
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:
@@ -57,17 +57,12 @@ def compact_log(lines: DataFrame, path: str) -> None:
     """Rewrite landing-file rows into a parquet table partitioned by arrival date.
 
     Each arrival date present is replaced as a whole, so compacting the
-    same files again gives the same table; rows within a date are written
-    in file and line order, which keeps parquet statistics on those
-    columns selective.
+    same files again gives the same table.  Rows are range-partitioned and
+    written in date, file and line order: a busy date is spread over many
+    tasks, and parquet statistics on the file and line columns stay
+    selective.
     """
-    rows = compacted(lines).repartition("arrival_date").sortWithinPartitions("arrival_date", "log_file", "line_no")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("arrival_date")
-        .parquet(path)
-    )
+    write_partitioned(compacted(lines), path, "arrival_date", cluster_by=("log_file", "line_no"))
 
 
 def log_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,7 +83,7 @@ def split_quarantine(lines: DataFrame, quarantine_path: str, events_path: str) -
     bad = checked.where(F.col("reason").isNotNull()).select("raw", "log_file", "line_no", "reason")
     bad.write.mode("overwrite").parquet(quarantine_path)
     good = ev.with_event_date(checked.where(F.col("reason").isNull())).select(*EVENTS_TABLE_COLUMNS)
-    write_partitioned(good, events_path, "event_date")
+    write_partitioned(good, events_path, "event_date", cluster_by=("log_file", "line_no"))
 
 
 def log_quarantine_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

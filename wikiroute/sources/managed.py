@@ -6,6 +6,8 @@ the same code runs on a laptop folder or on shared cluster storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -19,16 +21,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def write_partitioned(data: DataFrame, path: str, partition_column: str, fmt: str = "parquet") -> None:
+def write_partitioned(
+    data: DataFrame,
+    path: str,
+    partition_column: str,
+    cluster_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> None:
     """Write ``data`` partitioned by ``partition_column``, replacing only the partitions it holds.
 
     Partitions absent from ``data`` are kept, so writing the same input
     twice leaves the same table.  NULL partition values get a partition of
-    their own.  Rows are clustered by the partition column first, so each
-    task writes few partitions and files stay large.
+    their own.  Rows are range-partitioned by the partition column and then
+    ``cluster_by``: each task writes a contiguous slice, so a task touches
+    one or two partitions, files stay large, and a partition value holding
+    a large share of the rows is spread over many tasks instead of one.
     """
     (
-        data.repartition(partition_column)
+        data.repartitionByRange(partition_column, *cluster_by)
+        .sortWithinPartitions(partition_column, *cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
