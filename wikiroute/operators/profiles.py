@@ -107,24 +107,17 @@ def visit_report(complete: DataFrame, min_visits: int = 2) -> DataFrame:
 
 
 def distinct_user_edges(complete: DataFrame) -> DataFrame:
-    """Window form of the end views: tag every view with its user's ends, then drop duplicates.
+    """Tag every view with its user's end views, then drop duplicate (user, first, last) rows.
 
-    Gives the same rows as :func:`user_edge_events`.  It exists for callers
-    that already hold the views partitioned by user; otherwise the
-    aggregate form is cheaper, since a window buffers every view of a user
-    in one task.
+    Gives the same rows as :func:`user_edge_events`, by way of a per-view
+    table of end views.  The ends are aggregated per user and joined back
+    (adaptive execution splits a skewed join partition), and the duplicate
+    removal is a partial-then-final aggregate, so no task holds all views of
+    one user.
     """
-    from pyspark.sql import Window
-
     order = view_order()
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("timestamp").asc_nulls_first(), F.col("article_id"), F.col("wiki_id")
-    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tagged = complete.select(
-        "user_id",
-        F.first(order).over(w).alias("_first"),
-        F.last(order).over(w).alias("_last"),
-    ).dropDuplicates(["user_id", "_first", "_last"])
+    ends = complete.groupBy("user_id").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    tagged = complete.select("user_id").join(ends, "user_id").dropDuplicates(["user_id", "_first", "_last"])
     return tagged.select(
         "user_id",
         F.col("_first.article").alias("first_article"), F.col("_first.wiki").alias("first_wiki"),
