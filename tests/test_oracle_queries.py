@@ -91,3 +91,9 @@ def test_query_matches_sql(spark, tables, query, sql):
 def test_visit_report_is_sorted_by_user(spark, data_root):
     users = [r.user_id for r in rq.visit_report(spark, f"{data_root}/odd").collect()]
     assert users == sorted(users, key=lambda u: u.encode("utf-8"))
+
+
+def test_heavy_hitters_match_sql(spark, tables):
+    folder, con = tables
+    problem = diff(spark_rows(tq.heavy_hitter_articles(spark, folder)), duck_rows(con, tq.HEAVY_HITTER_ARTICLES_SQL))
+    assert problem is None, problem

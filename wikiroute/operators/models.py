@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiroute.functions import logs
@@ -25,7 +25,7 @@ from wikiroute.operators.ranking import top_k_per_group
 from wikiroute.operators.sessions import user_sessions
 
 
-def _utc_hour_of_day(ts: str) -> F.Column:
+def _utc_hour_of_day(ts: str) -> Column:
     return F.floor((F.unix_seconds(ts) % 86400) / 3600)
 
 

@@ -66,6 +66,7 @@ def top_users_by_lines(lines: DataFrame, k: int = 20) -> DataFrame:
     total = lines.select(F.count(F.lit(1)).alias("n"))
     per_user = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("lines"))
     top = per_user.orderBy(F.col("lines").desc(), F.col("user_id").asc()).limit(k)
+    # Numbering the at most k rows left after the limit in one partition.
     w = Window.orderBy(F.col("lines").desc(), F.col("user_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),

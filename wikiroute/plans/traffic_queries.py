@@ -138,6 +138,14 @@ def heavy_hitter_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.heavy_hitter_articles(complete(spark, tables_dir), share=0.001)
 
 
+HEAVY_HITTER_ARTICLES_SQL = (
+    "WITH" + PARSED_LOG_CTE
+    + """SELECT wiki_id, article_id, CAST(count(*) AS DOUBLE) AS est_views
+FROM complete GROUP BY wiki_id, article_id
+HAVING count(*) > 0.001 * (SELECT count(*) FROM complete)"""
+)
+
+
 def approx_distinct_users_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users per wiki."""
     return traffic.approx_distinct_users_per_wiki(complete(spark, tables_dir))

@@ -121,10 +121,6 @@ class BatchSnapshots:
         self.root = root.rstrip("/")
         self._versions = VersionedTable(spark, root)
 
-    def latest_before(self, batch_id: int) -> int | None:
-        published = [n for n, done in self._versions._versions() if done and n < batch_id]
-        return published[-1] if published else None
-
     def read(self, part: str = "data", before: int | None = None, schema: str | None = None) -> DataFrame | None:
         """Newest published snapshot, or the newest one older than batch ``before``."""
         versions = [n for n, done in self._versions._versions() if done and (before is None or n < before)]
