@@ -96,12 +96,12 @@ def user_activity_clusters(timed_complete: DataFrame, k: int = 5, seed: int = 7)
         "user_id", "views", "sessions", "wikis", "articles", "views_per_session", "day_sin", "day_cos",
         F.log1p("views").alias("log_views"), F.log1p("sessions").alias("log_sessions"), F.log1p("articles").alias("log_articles"),
     )
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=list(ACTIVITY_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40),
     ])
-    model = pipeline.fit(feats)
+    model = estimator.fit(feats)
     return model.transform(feats).select(
         "user_id", F.col("cluster").cast("int").alias("cluster"),
         "views", "sessions", "wikis", "articles", "views_per_session", "day_sin", "day_cos",
@@ -159,7 +159,7 @@ def stay_on_wiki_model(complete: DataFrame) -> DataFrame:
     so held-out accuracy can be read off the ``test`` rows.
     """
     data = stay_features(complete).withColumn("second_same_wiki", F.coalesce("second_same_wiki", F.lit(0.0)))
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         StringIndexer(inputCol="first_wiki", outputCol="first_wiki_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["first_wiki_ix"], outputCols=["first_wiki_vec"], handleInvalid="keep"),
         VectorAssembler(
@@ -169,7 +169,7 @@ def stay_on_wiki_model(complete: DataFrame) -> DataFrame:
         ),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = estimator.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
         "user_id", "split", F.col("label").cast("boolean").alias("stays"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sub-groups a group is split into for the first ranking round.
+# Sub-groups a group is split into for the first ranking pass.
 TOP_K_SALTS = 64
 
 
@@ -23,10 +23,10 @@ def top_k_per_group(
     """The first ``k`` rows of each group in ``order``, numbered 1..k in ``rank``.
 
     ``order`` must be a total order within the group (end it with unique
-    columns) so ranks are repeatable.  The first round ranks within
+    columns) so ranks are repeatable.  The first pass ranks within
     (group, hash of ``salt_by`` mod ``salts``) and keeps ``k`` per
     sub-group; any row of the group's top ``k`` is also in the top ``k`` of
-    its sub-group, so the second round, over at most ``k * salts`` rows per
+    its sub-group, so the second pass, over at most ``k * salts`` rows per
     group, gives the exact answer while no task sorts a whole large group.
     """
     salt = (F.abs(F.xxhash64(*salt_by)) % salts).alias("_salt")
