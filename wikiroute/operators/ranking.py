@@ -29,7 +29,7 @@ def top_k_per_group(
     its sub-group, so the second pass, over at most ``k * salts`` rows per
     group, gives the exact answer while no task sorts a whole large group.
     """
-    salt = (F.abs(F.xxhash64(*salt_by)) % salts).alias("_salt")
+    salt = F.pmod(F.xxhash64(*salt_by), F.lit(salts)).alias("_salt")
     salted = rows.withColumn("_salt", salt)
     first = Window.partitionBy(*group, "_salt").orderBy(*order)
     kept = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
