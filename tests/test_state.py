@@ -18,7 +18,7 @@ ODD = "odd"
 
 def test_merging_in_two_parts_equals_merging_at_once(spark, data_root):
     folder = f"{data_root}/{ODD}"
-    views = complete(spark, folder).withColumn("_part", F.abs(F.xxhash64("user_id", "timestamp")) % 2)
+    views = complete(spark, folder).withColumn("_part", F.pmod(F.xxhash64("user_id", "timestamp"), F.lit(2)))
     state = profile_state(spark, folder)
     once = pr.merge_state(state, views.drop("_part"), RUN_AT)
     first = pr.merge_state(state, views.where("_part = 0").drop("_part"), RUN_AT)
