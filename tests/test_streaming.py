@@ -47,9 +47,15 @@ def test_events_ingest_is_exactly_once_across_restart(spark, data_root, scratch)
 
 def test_visit_report_stream_survives_restart(spark, data_root, scratch):
     source = os.path.join(scratch, "landing")
-    log = _landing(spark, data_root, source)
+    log = _landing(spark, data_root, source, groups=6)
     out, ckpt = os.path.join(scratch, "report"), os.path.join(scratch, "ckpt")
-    _run_in_two_goes(spark, jobs.start_visit_report, source, out, ckpt)
+
+    def start(lines, out_root, checkpoint, available_now):
+        # Compact every second batch, so reads fold snapshots and changes.
+        return jobs.start_visit_report(lines, out_root, checkpoint, available_now, compact_every=2)
+
+    _run_in_two_goes(spark, start, source, out, ckpt)
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     want = pr.visit_report(ev.complete_events(ev.parse_events(log))).collect()
     assert [tuple(r) for r in jobs.read_visit_report(spark, out).collect()] == [tuple(r) for r in want]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_MARKER = "_COMMITTED"
 _VERSION_PREFIX = "v="
@@ -138,3 +139,74 @@ class BatchSnapshots:
         for name, frame in parts.items():
             frame.write.mode("overwrite").parquet(f"{folder}/{name}")
         fs.create(marker, True).close()
+
+
+class ChangelogTable:
+    """A keyed table kept up to date by a streaming sink: per-batch changes plus periodic snapshots.
+
+    Batch ``n`` writes only the rows it changes, to ``changes/batch=n`` (a
+    replayed batch rewrites its own folder, and a marker publishes it), so a
+    micro-batch costs in proportion to its changes, not to the table.
+    Every ``compact_every`` batches the newest snapshot and the changes
+    after it are folded into a new snapshot.  Reading folds the newest
+    snapshot with the published changes after it, keeping each key's row
+    from the latest batch: a partial-then-final aggregate by key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.compact_every = compact_every
+        self._snapshots = BatchSnapshots(spark, f"{self.root}/snapshots")
+
+    def _change_folder(self, batch_id: int) -> str:
+        return f"{self.root}/changes/batch={batch_id:08d}"
+
+    def _published_changes(self, after: int, upto: int | None = None) -> list[tuple[int, str]]:
+        fs, hroot, jvm = _fs(self.spark, f"{self.root}/changes")
+        if not fs.exists(hroot):
+            return []
+        found = []
+        for status in fs.listStatus(hroot):
+            name = status.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            n = int(name[len("batch="):])
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMMIT_MARKER)
+            if n > after and (upto is None or n <= upto) and fs.exists(marker):
+                found.append((n, status.getPath().toString()))
+        return sorted(found)
+
+    def _fold(self, schema: str, upto: int | None = None) -> DataFrame:
+        versions = [n for n, done in self._snapshots._versions._versions() if done and (upto is None or n <= upto)]
+        base_batch = versions[-1] if versions else -1
+        parts = []
+        if versions:
+            parts.append(self._snapshots.read("data", before=base_batch + 1).withColumn("_batch", F.lit(base_batch)))
+        for n, path in self._published_changes(base_batch, upto):
+            parts.append(self.spark.read.parquet(path).withColumn("_batch", F.lit(n)))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        cols = [c for c in rows.columns if c not in (self.key, "_batch")]
+        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
+        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+    def write(self, batch_id: int, changes: DataFrame) -> None:
+        """Publish the changed rows of batch ``batch_id``; compact on every ``compact_every``-th batch."""
+        folder = self._change_folder(batch_id)
+        fs, _, jvm = _fs(self.spark, folder)
+        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMMIT_MARKER}")
+        if not fs.exists(marker):
+            changes.write.mode("overwrite").parquet(folder)
+            fs.create(marker, True).close()
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in changes.schema.fields)
+            self._snapshots.write(batch_id, {"data": self._fold(schema, upto=batch_id)})
+
+    def read(self, schema: str) -> DataFrame:
+        """The current table: each key's row from the latest batch that changed it."""
+        return self._fold(schema)

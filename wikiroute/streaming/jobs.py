@@ -3,9 +3,10 @@
 Landing files hold rows ``raw, log_file, line_no``.  Every job reads them
 as a file stream (new files are taken in modification-time order, a few
 per micro-batch), keeps its progress in a checkpoint folder, and writes
-through an exactly-once sink: Spark's file sink for appended tables, or a
-:class:`~wikiroute.sources.managed.BatchSnapshots` table for outputs that
-are updated in place.  Stopping a job at any point and starting it again
+through an exactly-once sink: Spark's file sink for appended tables, a
+:class:`~wikiroute.sources.managed.ChangelogTable` for keyed outputs updated
+in place, or :class:`~wikiroute.sources.managed.BatchSnapshots` for small
+outputs republished whole.  Stopping a job at any point and starting it again
 with the same checkpoint resumes where it stopped, with no row lost or
 counted twice.  Late lines are never dropped except by the watermarked job,
 whose purpose that is.
@@ -22,7 +23,7 @@ from wikiroute.functions import logs
 from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
 from wikiroute.operators.sessions import SESSION_GAP_SECONDS
-from wikiroute.sources.managed import BatchSnapshots
+from wikiroute.sources.managed import BatchSnapshots, ChangelogTable
 
 LANDING_SCHEMA = "raw STRING, log_file STRING, line_no BIGINT"
 EVENT_TABLE_COLUMNS = ("log_file", "line_no", "user_id", "timestamp", "article_id", "wiki_id", "event_date")
@@ -102,35 +103,35 @@ PROFILE_SNAPSHOT_SCHEMA = (
 )
 
 
-def start_visit_report(lines: DataFrame, output_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_visit_report(
+    lines: DataFrame, output_root: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
+) -> StreamingQuery:
     """Keep per-user visit counts and end views in Spark's state store; keep the report table current.
 
-    The streaming aggregate emits, per micro-batch, the users whose state
-    changed with their new totals; the sink replaces those users' rows in
-    the newest profile snapshot.  Late lines update the state like any
-    other, so they can move a user's first view.
+    The streaming aggregate emits, per micro-batch, only the users whose
+    state changed, with their new totals; the sink appends those rows to a
+    :class:`~wikiroute.sources.managed.ChangelogTable`, so a batch costs in
+    proportion to its changes, and compacts it every ``compact_every``
+    batches.  Late lines update the state like any other, so they can move
+    a user's first view.
     """
     spark = lines.sparkSession
-    snapshots = BatchSnapshots(spark, output_root)
+    table = ChangelogTable(spark, output_root, key="user_id", compact_every=compact_every)
     order = pr.view_order()
     per_user = ev.complete_events(ev.parse_events(lines)).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("visits"), F.min(order).alias("_first"), F.max(order).alias("_last")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        previous = snapshots.read("profiles", before=batch_id, schema=PROFILE_SNAPSHOT_SCHEMA)
-        kept = previous.join(batch.select("user_id"), "user_id", "left_anti")
-        snapshots.write(batch_id, {"profiles": kept.unionByName(batch.select(*previous.columns))})
-        batch.unpersist()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, batch)
 
-    writer = per_user.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = per_user.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
 def read_visit_report(spark: SparkSession, output_root: str) -> DataFrame:
     """The current report of a :func:`start_visit_report` job, sorted by user id."""
-    profiles = BatchSnapshots(spark, output_root).read("profiles", schema=PROFILE_SNAPSHOT_SCHEMA)
+    profiles = ChangelogTable(spark, output_root, key="user_id").read(PROFILE_SNAPSHOT_SCHEMA)
     flat = profiles.select(
         "user_id", "visits",
         F.col("_first.article").alias("first_article"), F.col("_first.wiki").alias("first_wiki"),
