@@ -104,9 +104,13 @@ def test_session_merge_joins_sessions_with_a_late_view():
 
 def test_sessions_stream_equals_batch_sessions(spark, data_root, scratch):
     source = os.path.join(scratch, "landing")
-    log = _landing(spark, data_root, source)
+    log = _landing(spark, data_root, source, groups=6)
     out, ckpt = os.path.join(scratch, "sessions"), os.path.join(scratch, "ckpt")
-    _run_in_two_goes(spark, jobs.start_user_sessions, source, out, ckpt)
+
+    def start(lines, out_root, checkpoint, available_now):
+        return jobs.start_user_sessions(lines, out_root, checkpoint, available_now=available_now, compact_every=2)
+
+    _run_in_two_goes(spark, start, source, out, ckpt)
     batch = se.user_sessions(ev.timed(ev.complete_events(ev.parse_events(log))))
     assert normalized(jobs.read_user_sessions(spark, out).collect()) == normalized(batch.collect())
 

@@ -261,17 +261,23 @@ def session_state_functions(gap_seconds: int = SESSION_GAP_SECONDS):
 
 
 def start_user_sessions(
-    lines: DataFrame, output_root: str, checkpoint: str, gap_seconds: int = SESSION_GAP_SECONDS, available_now: bool = True
+    lines: DataFrame,
+    output_root: str,
+    checkpoint: str,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Sessionize each user's timed views as they arrive, late views included.
 
     Per-user state (the user's sessions, as compact summaries) lives in
     Spark's state store via ``applyInPandasWithState``; each micro-batch
     emits the full, renumbered sessions of the users it touched, and the
-    sink replaces those users' sessions in the newest snapshot.
+    sink appends them to a change table in which a batch replaces all
+    sessions of the users it wrote.
     """
     spark = lines.sparkSession
-    snapshots = BatchSnapshots(spark, output_root)
+    table = ChangelogTable(spark, output_root, key="user_id", compact_every=compact_every, rows_per_key="many")
     views = _timed_complete(lines).select("user_id", F.unix_seconds("timestamp").alias("t"), "article_id", "wiki_id")
 
     _, update = session_state_functions(gap_seconds)
@@ -280,16 +286,14 @@ def start_user_sessions(
         update, SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        previous = snapshots.read("sessions", before=batch_id, schema=SESSION_OUTPUT_SCHEMA)
-        kept = previous.join(batch.select("user_id").distinct(), "user_id", "left_anti")
-        snapshots.write(batch_id, {"sessions": kept.unionByName(batch)})
-        batch.unpersist()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, batch)
 
-    writer = updated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = updated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
 def read_user_sessions(spark: SparkSession, output_root: str) -> DataFrame:
-    return BatchSnapshots(spark, output_root).read("sessions", schema=SESSION_OUTPUT_SCHEMA)
+    """The current sessions of a :func:`start_user_sessions` job."""
+    table = ChangelogTable(spark, output_root, key="user_id", rows_per_key="many")
+    return table.read(SESSION_OUTPUT_SCHEMA).select(*[f.split()[0] for f in SESSION_OUTPUT_SCHEMA.split(", ")])
