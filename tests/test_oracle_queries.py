@@ -40,6 +40,7 @@ CASES = [
     (rq.report_outcome_summary, rq.REPORT_OUTCOME_SUMMARY_SQL),
     (rq.report_by_first_wiki, rq.REPORT_BY_FIRST_WIKI_SQL),
     (rq.report_wiki_names, rq.REPORT_WIKI_NAMES_SQL),
+    (rq.report_by_last_wiki, rq.REPORT_BY_LAST_WIKI_SQL),
     (rq.wiki_switch_matrix, rq.WIKI_SWITCH_MATRIX_SQL),
     (rq.single_view_users_by_wiki, rq.SINGLE_VIEW_USERS_BY_WIKI_SQL),
     (rq.visit_count_histogram, rq.VISIT_COUNT_HISTOGRAM_SQL),
@@ -60,6 +61,8 @@ CASES = [
     (ss.article_transitions, ss.ARTICLE_TRANSITIONS_SQL),
     (ss.next_read_recommendations, ss.NEXT_READ_RECOMMENDATIONS_SQL),
     (ss.view_gap_histogram, ss.VIEW_GAP_HISTOGRAM_SQL),
+    (ss.session_length_histogram, ss.SESSION_LENGTH_HISTOGRAM_SQL),
+    (ss.wiki_entry_pages, ss.WIKI_ENTRY_PAGES_SQL),
     (sq.user_event_count, sq.USER_EVENT_COUNT_SQL),
     (sq.user_first_value, sq.USER_FIRST_VALUE_SQL),
     (sq.user_last_value, sq.USER_LAST_VALUE_SQL),

@@ -287,3 +287,21 @@ USER_VISIT_SUMMARY_SQL = (
        min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM events WHERE user_id IS NOT NULL GROUP BY user_id"""
 )
+
+
+def report_by_last_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each wiki where returning users ended: how many, and how many had started on it and on the same article."""
+    rep = pr.returning_profiles(complete(spark, tables_dir))
+    return rep.groupBy(F.col("last_wiki")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("is_same_wiki"), 1)).alias("same_wiki"),
+        F.count(F.when(F.col("is_same_article"), 1)).alias("same_article"),
+    )
+
+
+REPORT_BY_LAST_WIKI_SQL = (
+    "WITH" + PARSED_LOG_CTE + PROFILES_CTE
+    + """SELECT last_wiki, count(*) AS users, count(*) FILTER (WHERE is_same_wiki) AS same_wiki,
+       count(*) FILTER (WHERE is_same_article) AS same_article
+FROM profiles WHERE visits >= 2 GROUP BY last_wiki"""
+)
