@@ -9,7 +9,6 @@ names; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wikiroute.operators import events as ev
 from wikiroute.operators import traffic
