@@ -186,17 +186,23 @@ def rolling_active_users(timed_complete: DataFrame, days: int = 7) -> DataFrame:
     whose window covers it, so the distinct count is one grouped aggregate
     with no window over all dates.
     """
-    dated = timed_complete.select("user_id", logs.utc_date("timestamp").alias("day"))
-    daily_views = dated.groupBy("day").agg(F.count(F.lit(1)).alias("views"))
+    # Every branch starts from the per-(user, day) counts, so the log is
+    # parsed and shuffled once and the branches reuse that exchange.
+    user_days = (
+        timed_complete.select("user_id", logs.utc_date("timestamp").alias("day"))
+        .groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    daily_views = user_days.groupBy("day").agg(F.sum("n").alias("views"))
     calendar = daily_views.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day"), "hi"
     )
     spread = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_o")
+    # Counting users only where n > 0 (always) keeps column n in this branch
+    # too, so both branches read the same aggregate and share its shuffle.
     user_reach = (
-        dated.distinct()
-        .select("user_id", "day", spread)
-        .select("user_id", F.date_add("day", F.col("_o")).alias("day"))
-        .groupBy("day").agg(F.countDistinct("user_id").alias("users"))
+        user_days.select("user_id", "day", "n", spread)
+        .select("user_id", "n", F.date_add("day", F.col("_o")).alias("day"))
+        .groupBy("day").agg(F.countDistinct(F.when(F.col("n") > 0, F.col("user_id"))).alias("users"))
     )
     view_reach = (
         daily_views.select("day", "views", spread)
