@@ -62,6 +62,7 @@ CASES = [
     (ss.next_read_recommendations, ss.NEXT_READ_RECOMMENDATIONS_SQL),
     (ss.view_gap_histogram, ss.VIEW_GAP_HISTOGRAM_SQL),
     (ss.session_length_histogram, ss.SESSION_LENGTH_HISTOGRAM_SQL),
+    (ss.session_duration_histogram, ss.SESSION_DURATION_HISTOGRAM_SQL),
     (ss.wiki_entry_pages, ss.WIKI_ENTRY_PAGES_SQL),
     (sq.user_event_count, sq.USER_EVENT_COUNT_SQL),
     (sq.user_first_value, sq.USER_FIRST_VALUE_SQL),
