@@ -5,9 +5,9 @@ Run locally::
     python -m wikiroute.plans.log_to_csv -i logs/ -o report/ --local
 
 or on a cluster through ``spark-submit``, which supplies the session
-settings::
+settings, with the package shipped to the executors::
 
-    spark-submit --master yarn -m wikiroute.plans.log_to_csv -i hdfs:///logs -o hdfs:///report
+    spark-submit --master yarn --py-files wikiroute.zip wikiroute/plans/log_to_csv.py -i hdfs:///logs -o hdfs:///report
 
 The report has the header ``user_id,is_same_article,is_same_wiki``, rows
 sorted by user id across the output files taken in name order, and at most
