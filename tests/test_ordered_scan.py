@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wikiroute.operators.ordered import ordered_scan, value_bucket
@@ -62,3 +64,21 @@ def test_hot_key_is_spread_over_buckets(spark):
     df = spark.createDataFrame([("hot", t, 1) for t in range(2000)], "k STRING, t INT, v INT")
     bucketed = df.select(value_bucket(F.col("t"), 100).alias("b")).distinct().count()
     assert bucketed == 20
+
+
+ROWS = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", "", "hot"]), st.one_of(st.none(), st.integers(0, 300)), st.integers(0, 5)),
+    min_size=1, max_size=80,
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(ROWS, st.sampled_from([1, 7, 50, 1000]))
+def test_scan_property_matches_brute_force(spark, rows, width):
+    df = spark.createDataFrame(rows, "k STRING, t INT, v INT")
+    scanned = ordered_scan(df, ["k"], ["t", "v"], value_bucket(F.col("t"), width), carry=["v"], running=["v"], position="pos")
+    got = sorted((r.k, r.t if r.t is not None else -1, r.v, r.pos, r.prev_v if r.prev_v is not None else -1, r.run_v)
+                 for r in scanned.collect())
+    want = sorted((k, t if t is not None else -1, v, pos, prev if prev is not None else -1, run)
+                  for (k, t, v), items in _brute(rows).items() for pos, prev, run in items)
+    assert got == want
