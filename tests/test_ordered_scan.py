@@ -82,3 +82,15 @@ def test_scan_property_matches_brute_force(spark, rows, width):
     want = sorted((k, t if t is not None else -1, v, pos, prev if prev is not None else -1, run)
                   for (k, t, v), items in _brute(rows).items() for pos, prev, run in items)
     assert got == want
+
+
+def test_sessions_plan_scans_the_log_once(spark, data_root):
+    from wikiroute.plans.session_queries import user_sessions
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = user_sessions(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1
+    assert "Python" not in plan
