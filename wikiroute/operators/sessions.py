@@ -9,7 +9,7 @@ so one very active user does not end up sorted by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiroute.operators.ordered import ordered_scan, time_bucket
@@ -46,27 +46,59 @@ def session_views(
     gap_seconds: int = SESSION_GAP_SECONDS,
     bucket_seconds: int = SCAN_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Each timed view with ``session_no``, its 1-based session among the user's sessions."""
-    with_prev = with_previous_view(timed_views, bucket_seconds)
-    starts = F.col("prev_timestamp").isNull() | (_gap(with_prev) > gap_seconds)
-    flagged = with_prev.withColumn("_starts", F.when(starts, 1).otherwise(0)).withColumn(
-        "_continues", F.when(starts, 0).otherwise(1)
+    """Each timed view with ``session_no``, its 1-based session among the user's sessions.
+
+    One ordered pass: inside each (user, time bucket) a window gives each
+    view's previous view and the running count of session starts after the
+    bucket's first view; a per-bucket summary, computed from that window's
+    output, gives the bucket's last view and its number of starts, and a
+    small window over a user's buckets turns those into the previous view
+    of each bucket's first row and the starts before the bucket.
+    """
+    b = "time_bucket"
+    rows = timed_views.select("user_id", *VIEW_ORDER, time_bucket("timestamp", bucket_seconds).alias(b))
+    inside = Window.partitionBy("user_id", b).orderBy(*[F.col(c).asc_nulls_first() for c in VIEW_ORDER])
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lag_ts = F.lag("timestamp").over(inside)
+    scanned = (
+        rows.withColumn("_rn", F.row_number().over(inside))
+        .withColumn("_lag_ts", lag_ts)
+        .withColumn("_lag_article", F.lag("article_id").over(inside))
+        .withColumn("_lag_wiki", F.lag("wiki_id").over(inside))
     )
-    # Identical views may come in either order; putting a session start
-    # first among them keeps the second scan's order consistent with the
-    # first, so every view lands in the session its flag implies.
-    numbered = ordered_scan(
-        flagged,
-        keys=["user_id"],
-        order=(*VIEW_ORDER, "_continues"),
-        bucket="time_bucket",
-        running=["_starts"],
+    inner_start = (F.col("_rn") > 1) & (F.unix_seconds("timestamp") - F.unix_seconds("_lag_ts") > gap_seconds)
+    scanned = scanned.withColumn("_inner", F.when(inner_start, 1).otherwise(0))
+    scanned = scanned.withColumn("_run_inner", F.sum("_inner").over(upto))
+
+    last = F.col("_rn")
+    summary = scanned.groupBy("user_id", b).agg(
+        F.min_by("timestamp", last).alias("_first_ts"),
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in VIEW_ORDER]), last).alias("_last"),
+        F.max_by("_run_inner", last).alias("_inner_total"),
+    )
+    across = Window.partitionBy("user_id").orderBy(b)
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn("_prev", prev_last)
+    first_starts = F.col("_prev").isNull() | (
+        F.unix_seconds("_first_ts") - F.unix_seconds(F.col("_prev.timestamp")) > gap_seconds
+    )
+    summary = summary.withColumn("_first_flag", F.when(first_starts, 1).otherwise(0))
+    summary = summary.select(
+        "user_id", b, "_prev", "_first_flag",
+        F.coalesce(
+            F.sum(F.col("_first_flag") + F.col("_inner_total")).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
     )
-    return numbered.select(
+    joined = scanned.join(summary, ["user_id", b])
+    first_row = F.col("_rn") == 1
+    return joined.select(
         "user_id", *VIEW_ORDER,
-        "prev_timestamp", "prev_article_id", "prev_wiki_id",
-        F.col("run__starts").cast("int").alias("session_no"),
-        (F.col("_starts") == 1).alias("starts_session"),
+        F.when(first_row, F.col("_prev.timestamp")).otherwise(F.col("_lag_ts")).alias("prev_timestamp"),
+        F.when(first_row, F.col("_prev.article_id")).otherwise(F.col("_lag_article")).alias("prev_article_id"),
+        F.when(first_row, F.col("_prev.wiki_id")).otherwise(F.col("_lag_wiki")).alias("prev_wiki_id"),
+        (F.col("_before") + F.col("_first_flag") + F.col("_run_inner")).cast("int").alias("session_no"),
+        F.when(first_row, F.col("_first_flag") == 1).otherwise(F.col("_inner") == 1).alias("starts_session"),
     )
 
 
