@@ -42,7 +42,7 @@ def made_up_texts(seed: int) -> dict:
 def test_equals_brute_force(spark, window):
     texts = made_up_texts(window)
     docs = spark.createDataFrame([Row(doc_id=k, text=t, shard="x", pack=None) for k, t in texts.items()], "doc_id long, text string, shard string, pack string")
-    found = remove_recurring_passages(docs, window=window).collect()
+    found = remove_recurring_passages(docs, window=window, shard_chars=5000).collect()
     assert len(found) == len(texts)
     expected = brute_force(texts, window)
     for row in found:

@@ -26,6 +26,7 @@ from itertools import compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,11 +163,9 @@ def _locate(window: int, schema: pa.Schema):
 
 def _windows(rows: pa.StructArray, window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Of one pack: its words, the candidate windows' starts, and their hashes as (distinct values, value of each)."""
-    words, places = Words.of(rows.field("text")), rows.field("places")
-    count = places.cast(pa.large_binary()).buffers()[1]
-    offsets = np.frombuffer(count, np.int64)[places.offset: places.offset + len(places) + 1]
-    place = np.frombuffer(b"".join(places.to_pylist()), "<i4")
-    starts = place + np.repeat(words.first[:-1], np.diff(offsets) // 4)
+    _, text, _, places = rows.flatten()
+    words = Words.of(text)
+    starts = np.frombuffer(b"".join(places.to_pylist()), "<i4") + np.repeat(words.first[:-1], pc.binary_length(places).to_numpy() // 4)
     distinct, which = np.unique(rolling_hash(words.hashes(), window)[starts], return_inverse=True)
     return words, starts, distinct, which
 
@@ -203,22 +202,22 @@ def _remove(window: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, masks in zip(batch["rows"], batch["masks"]):
-                rows = rows.values
-                words, starts, distinct, which = _windows(rows, window)
+                document, old, n_words, _ = rows.values.flatten()
+                words, starts, distinct, which = _windows(rows.values, window)
                 shared = np.concatenate([np.unpackbits(np.frombuffer(m["shared"], np.uint8), count=m["n"]) for m in sorted(masks.as_py(), key=lambda m: m["bucket"])])
                 recurs = (shared.astype(bool) | (np.bincount(which, minlength=len(distinct)) > 1))[which]
                 change = np.bincount(starts[recurs], minlength=len(words.start) + 1) - np.bincount(starts[recurs] + window, minlength=len(words.start) + 1)
                 keep = np.cumsum(change)[:-1] == 0
                 texts, removed = [], []
-                for text, a, b in zip(rows.field("text").to_pylist(), words.first[:-1], words.first[1:]):
+                for text, a, b in zip(old.to_pylist(), words.first[:-1], words.first[1:]):
                     removed.append(int(b - a - keep[a:b].sum()))
                     texts.append(b" ".join(compress(text.encode().split(), keep[a:b].tolist())).decode() if removed[-1] else text)
-                yield pa.RecordBatch.from_arrays([rows.field("document"), pa.array(texts, pa.string()), rows.field("n_words"), pa.array(removed, pa.int64())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([document, pa.array(texts, pa.string()), n_words, pa.array(removed, pa.int64())], names=schema.names)
 
     return run
 
 
-def remove_recurring_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35) -> DataFrame:
+def remove_recurring_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35, shard_chars: int = SHARD_CHARS) -> DataFrame:
     """Remove every word covered by a window of ``window`` words that also starts at another place.
 
     Returns one row for each document: ``document`` (a struct of all its
@@ -230,6 +229,7 @@ def remove_recurring_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     A null text has no words and stays null.  Texts shorter than a window,
     empty tables and repeated rows are ordinary input: a row that appears
     twice is a passage that recurs.  Extra columns may have any name.
+    A shard has about ``shard_chars`` characters of text.
     """
     if window < PHRASE:
         raise ValueError(f"a window has at least {PHRASE} words")
@@ -237,7 +237,7 @@ def remove_recurring_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     others = [c for c in docs.columns if c != text_column]
     chars = docs.agg(F.sum(F.length(text_column))).first()[0] or 0
     source = docs.select(
-        F.pmod(F.xxhash64(id_column), F.lit(1 + chars // SHARD_CHARS)).alias("shard"), F.struct(*others).alias("document"), F.col(text_column).alias("text")
+        F.pmod(F.xxhash64(id_column), F.lit(1 + chars // shard_chars)).alias("shard"), F.struct(*others).alias("document"), F.col(text_column).alias("text")
     )
     named = source.select("shard", "text").mapInArrow(_emit_phrases(window), "phrase long, shard long")
     held = named.groupBy("phrase", "shard").agg(F.count("*").alias("n"))
