@@ -36,20 +36,26 @@ from wikiroute.llm.arrays import Words, mixed, ranges, rolling_hash, rolling_min
 from wikiroute.sources.tables import read_table, run_dir
 
 PHRASE = 4
-# Word codes are single UTF-16 units below the surrogates, 0 left out.
-CODES = 0xD7FF
+# A word's code is spelled with three letters of five bits.  Each place has letters of its own, so
+# that phrases match at whole words only, and no node of the automaton has many branches.
+CODE_BITS, LETTERS = 15, 3
 SHARD_CHARS = 16 << 20
 BUCKET_WINDOWS = 2_000_000
 
 
 def _codes(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(20)) % np.uint64(CODES) + np.uint64(1)
+    return hashes >> np.uint64(64 - CODE_BITS)
+
+
+def _spelled(codes: np.ndarray) -> str:
+    letters = np.stack([(codes >> np.uint64(5 * i) & np.uint64(31)) + np.uint64(32 * i + 1) for i in range(LETTERS)], axis=1)
+    return letters.astype(np.uint8).tobytes().decode("latin-1")
 
 
 def _phrase_values(codes: np.ndarray) -> np.ndarray:
     """Every run of four word codes as one 64-bit value."""
     n = max(0, len(codes) - PHRASE + 1)
-    return sum((codes[i: i + n] << np.uint64(16 * i) for i in range(PHRASE)), np.zeros(n, np.uint64))
+    return sum((codes[i: i + n] << np.uint64(CODE_BITS * i) for i in range(PHRASE)), np.zeros(n, np.uint64))
 
 
 def _window_starts(first: np.ndarray, window: int) -> np.ndarray:
@@ -102,12 +108,14 @@ class _Automaton:
             return np.zeros(0, np.int64)
         if self.machine is None:
             self.machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            text = np.concatenate(self.phrases).astype("<u8").tobytes().decode("utf-16-le")
-            for i in range(0, len(text), PHRASE):
-                self.machine.add_word(text[i: i + PHRASE])
+            phrases = np.concatenate(self.phrases)
+            size = PHRASE * LETTERS
+            text = _spelled(np.stack([phrases >> np.uint64(CODE_BITS * i) & np.uint64((1 << CODE_BITS) - 1) for i in range(PHRASE)], axis=1).ravel())
+            for i in range(0, len(text), size):
+                self.machine.add_word(text[i: i + size])
             self.machine.make_automaton()
-        text = codes.astype("<u2").tobytes().decode("utf-16-le")
-        return np.fromiter((end for end, _ in self.machine.iter(text)), np.int64) - PHRASE + 1
+        ends = np.fromiter((end for end, _ in self.machine.iter(_spelled(codes))), np.int64)
+        return (ends + 1) // LETTERS - PHRASE
 
 
 def _candidate_windows(words: Words, hits: np.ndarray, window: int) -> np.ndarray:

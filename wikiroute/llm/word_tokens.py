@@ -8,6 +8,7 @@ them up among those it has already encoded.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 
 from wikiroute.llm.arrays import Words, ranges
 
-# Words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words that a worker remembers; the first ones it meets are mostly the common ones.
+REMEMBERED = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -37,14 +38,14 @@ def encode_words(text: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarra
     words = Words.of(text)
     values, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
     keys = values.tolist()
-    if len(known) > REMEMBERED:
-        known.clear()
     new = [i for i, key in enumerate(keys) if key not in known]
     data = words.data.tobytes()
     batch = [data[words.start[i]: words.stop[i]].decode() for i in sample[new]]
-    for i, encoding in zip(new, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-        known[keys[i]] = np.array(encoding.ids, dtype="<u4").tobytes()
-    parts = [known[key] for key in keys]
+    encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+    fresh = {keys[i]: array("I", encoding.ids).tobytes() for i, encoding in zip(new, encoded)}
+    parts = [known.get(key) or fresh.get(key, b"") for key in keys]
+    if len(known) < REMEMBERED:
+        known.update(fresh)
     size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
     flat, start = np.frombuffer(b"".join(parts), "<u4"), np.r_[0, np.cumsum(size)[:-1]] if len(size) else size
     lengths = size[which]
