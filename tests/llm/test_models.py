@@ -1,0 +1,45 @@
+"""Held-out accuracy of the severity model, and the resampling draw."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from wikiroute.llm import resampling, toxicity
+from wikiroute.sources.tables import read_table
+
+
+def test_severity_on_held_out_documents(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
+    model = toxicity.fit(docs.where("doc_id % 2 = 0"), labels)
+    assert (np.diff(model.thresholds) > 0).all()
+    found = toxicity.score(docs.where("doc_id % 2 = 1"), model).select("document.doc_id", "severity", F.col("toxic").alias("called"))
+    table = found.join(labels, "doc_id").groupBy("toxic").agg(F.avg(F.col("called").cast("int")), F.avg("severity")).collect()
+    share = {r[0]: r[1:] for r in table}
+    assert share[1][0] > 0.8 and share[0][0] < 0.01
+    assert share[1][1] > 1.4 and share[0][1] < 0.1
+
+
+def test_severity_of_odd_rows(spark):
+    docs = spark.createDataFrame([(1, None, "x"), (2, "", None), (None, "w " * 50_000, "y"), (1, None, "x")], "doc_id long, text string, toxic string")
+    none = toxicity.fit(docs, spark.createDataFrame([(1, None), (2, 0)], "doc_id long, toxic int"))
+    assert [r.toxic for r in toxicity.score(docs, none).collect()] == [False] * 4
+    assert toxicity.score(docs.where("false"), none).collect() == []
+
+
+def test_resampling_prefers_the_target(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
+    good = labels.where("quality = 1 and doc_id % 2 = 0").select(F.col("doc_id").alias("id"))
+    found = resampling.resample(docs, good, 0.87).join(labels.where("doc_id % 2 = 1"), F.col("id") == F.col("doc_id"))
+    share = {r[0]: r[1] for r in found.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect()}
+    assert share[1] > 0.9 and share[0] < 0.5
+
+
+def test_draw_is_exact(spark):
+    rows = [(i, "a b c" if i % 3 else None, None) for i in range(1000)] + [(None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target string")
+    found = resampling.resample(docs, spark.createDataFrame([(1,)], "id long"), 0.25).collect()
+    assert len(found) == 1001 and sum(r.selected for r in found) == 250
+    assert resampling.resample(docs.where("false"), spark.createDataFrame([], "id long"), 0.5).collect() == []
+    values = spark.createDataFrame([(float(v),) for v in [5, 1, 1, 9, 9, 9, -3, 0.5]], "v double")
+    assert [resampling.kth_largest(values, "v", k) for k in range(1, 9)] == [9, 9, 9, 5, 1, 1, 0.5, -3]
+
+

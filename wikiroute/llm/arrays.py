@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# 0 for white space, 1 for all else: a word is a longest run of one class above 0.
+SPACED = np.ones(256, dtype=np.uint8)
+SPACED[[0x20, *range(0x09, 0x0E)]] = 0
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -56,17 +57,17 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, text: pa.Array) -> Words:
+    def of(cls, text: pa.Array, classes: np.ndarray = SPACED) -> Words:
+        """The words of a column; ``classes`` gives the class of each byte value."""
         data, rows = text_bytes(text)
         if not len(data):
             return cls(data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(rows), np.int64))
-        space = _SPACE[data]
+        kind = classes[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[rows] = True
-        before = np.r_[True, space[:-1]] | edge[:-1]
-        after = np.r_[space[1:], True] | edge[1:]
-        start = np.flatnonzero(~space & before)
-        return cls(data, start, np.flatnonzero(~space & after) + 1, np.searchsorted(start, rows))
+        edge[rows] = edge[0] = edge[-1] = True
+        edge[1:-1] |= kind[1:] != kind[:-1]
+        start = np.flatnonzero((kind > 0) & edge[:-1])
+        return cls(data, start, np.flatnonzero((kind > 0) & edge[1:]) + 1, np.searchsorted(start, rows))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
