@@ -1,9 +1,10 @@
-"""Versioned tables, change tables and dimension joins."""
+"""Versioned tables, change tables and partitioned tables."""
 
 import os
 
 from comparison import normalized
-from wikiroute.operators.joins import join_dimension
+from wikiroute.plans.state_queries import profile_state_merge
+from wikiroute.plans.table_jobs import read_events_table, write_events_table
 from wikiroute.sources.managed import ChangelogTable, VersionedTable
 from wikiroute.sources.tables import run_dir, shared_dir
 
@@ -45,14 +46,19 @@ def test_unpublished_version_is_invisible(spark, scratch):
     assert table.write({"data": _df(spark, [("b", 2)])}) == 3
 
 
-def test_dimension_join_gives_the_same_rows_either_way(spark):
-    fact = spark.range(0, 500).selectExpr("cast(id % 7 as string) as k", "id")
-    dim = spark.createDataFrame([(str(i), f"name{i}") for i in range(5)], "k STRING, name STRING")
-    broadcast = join_dimension(fact, dim, "k", "left").collect()
-    shuffled = join_dimension(fact, dim, "k", "left", max_rows=2).collect()
-    assert normalized(broadcast) == normalized(shuffled)
-    plan = join_dimension(fact, dim, "k", "left")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan.lower()
+def test_interrupted_state_merge_leaves_the_old_state(spark, data_root, scratch):
+    folder, root = f"{data_root}/sf0.001", os.path.join(scratch, "state")
+    first = normalized(profile_state_merge(spark, folder, root).collect())
+    # A write that died before its marker.
+    _df(spark, [("x", 9)]).write.parquet(os.path.join(root, "v=00000002", "data"))
+    assert normalized(VersionedTable(spark, root).read().collect()) == first
+    assert normalized(profile_state_merge(spark, folder, root).collect()) == first
+
+
+def test_event_date_is_a_date_without_any_times(spark, scratch):
+    lines = spark.createDataFrame([("s|en|never|u|/wiki?a=1&c=2", "f", 1)], "raw STRING, log_file STRING, line_no BIGINT")
+    write_events_table(lines, os.path.join(scratch, "e"))
+    assert dict(read_events_table(spark, os.path.join(scratch, "e")).dtypes)["event_date"] == "date"
 
 
 def test_shared_folder_comes_from_the_session(spark):

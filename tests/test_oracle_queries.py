@@ -70,6 +70,7 @@ CASES = [
     (sq.series_user_summary, sq.SERIES_USER_SUMMARY_SQL),
     (sq.series_value_deltas, sq.SERIES_VALUE_DELTAS_SQL),
     (sq.csv_sink, sq.CSV_SINK_SQL),
+    (rq.returning_user_wiki_loyalty, rq.RETURNING_USER_WIKI_LOYALTY_SQL),
     (st.profile_state_merge, st.PROFILE_STATE_MERGE_SQL),
     (st.merged_visit_report, st.MERGED_VISIT_REPORT_SQL),
     (st.state_changes, st.STATE_CHANGES_SQL),

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +115,10 @@ HOLDOUT_SHARE = 0.2
 
 
 def stay_features(complete: DataFrame, early: int = EARLY_VIEWS) -> DataFrame:
-    """Per returning user: features of its first ``early`` views, and the label (last wiki equals first)."""
+    """Per returning user: features of its first views, and the label (last wiki equals first).
+
+    At most ``early`` views count, and never the last one, whose wiki is to be predicted.
+    """
     order = view_order()
     per_user = complete.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("visits"), F.min(order).alias("_first"), F.max(order).alias("_last")
@@ -125,10 +128,10 @@ def stay_features(complete: DataFrame, early: int = EARLY_VIEWS) -> DataFrame:
         ["user_id"],
         [F.col("timestamp").asc_nulls_first(), F.col("article_id").asc(), F.col("wiki_id").asc()],
         early,
-        salt_by=["timestamp", "article_id", "wiki_id"],
         rank="_pos",
     )
-    early_feats = firsts.groupBy("user_id").agg(
+    before_last = firsts.join(per_user.select("user_id", "visits"), "user_id").where(F.col("_pos") < F.col("visits"))
+    early_feats = before_last.groupBy("user_id").agg(
         F.countDistinct("wiki_id").alias("early_wikis"),
         F.countDistinct("wiki_id", "article_id").alias("early_articles"),
         F.count(F.lit(1)).alias("early_views"),
@@ -160,8 +163,7 @@ def stay_on_wiki_model(complete: DataFrame) -> DataFrame:
     """
     data = stay_features(complete).withColumn("second_same_wiki", F.coalesce("second_same_wiki", F.lit(0.0)))
     estimator = Pipeline(stages=[
-        StringIndexer(inputCol="first_wiki", outputCol="first_wiki_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["first_wiki_ix"], outputCols=["first_wiki_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["first_wiki"], outputCol="first_wiki_vec", numFeatures=1024),
         VectorAssembler(
             inputCols=["first_wiki_vec", "second_same_wiki", "early_wikis", "early_articles",
                        "log_early_span", "early_timed_share", "first_hour"],
@@ -185,19 +187,17 @@ def hourly_views(timed_complete: DataFrame) -> DataFrame:
     )
 
 
-def hourly_views_forecast(timed_complete: DataFrame, history_days: int = 7) -> DataFrame:
+def hourly_views_forecast(timed_complete: DataFrame) -> DataFrame:
     """Forecast each wiki's views for every hour of the UTC day after the log ends.
 
     The forecast for an hour of the day is the wiki's mean views at that
-    hour over the last ``history_days`` days of the log (a seasonal
-    average), with hours without views counting as zero.
+    hour over all days that the log covers (a seasonal average), with
+    hours without views counting as zero.
     """
     hourly = hourly_views(timed_complete).withColumn("_s", F.unix_seconds("hour"))
-    last_day = F.floor(hourly.agg(F.max("_s")).scalar() / 86400) * 86400
-    recent = hourly.where(F.col("_s") >= last_day - (history_days - 1) * 86400)
-    per_slot = recent.groupBy("wiki_id", F.floor((F.col("_s") % 86400) / 3600).cast("int").alias("hour_of_day")).agg(
-        (F.sum("views") / F.lit(float(history_days))).alias("forecast_views")
-    )
+    first_day, last_day = (F.floor(hourly.agg(end("_s")).scalar() / 86400) * 86400 for end in (F.min, F.max))
+    per_slot = hourly.groupBy("wiki_id", F.floor((F.col("_s") % 86400) / 3600).cast("int").alias("hour_of_day")).agg(F.sum("views").alias("views"))
+    per_slot = per_slot.select("wiki_id", "hour_of_day", (F.col("views") / ((last_day - first_day) / 86400 + 1)).alias("forecast_views"))
     slots = hourly.select("wiki_id").distinct().select("wiki_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
     return slots.join(per_slot, ["wiki_id", "hour_of_day"], "left").select(
         "wiki_id",

@@ -203,7 +203,7 @@ def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def lapsed_users(state: DataFrame, complete: DataFrame, as_of: dt.datetime) -> DataFrame:
     """State users with no complete view in the log, with whole days since their last view."""
-    seen = complete.select("user_id")
+    seen = complete.select("user_id").distinct()
     days = F.floor((F.unix_seconds(instant(as_of)) - F.unix_seconds("last_ts")) / 86400).cast("int")
     return state.join(seen, on="user_id", how="left_anti").select(
         "user_id", "visits", "last_ts", "updated_at", days.alias("days_since_last")

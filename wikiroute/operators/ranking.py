@@ -1,4 +1,4 @@
-"""Top-k per group without sorting a whole large group in one task."""
+"""The first rows of every group."""
 
 from __future__ import annotations
 
@@ -7,31 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sub-groups a group is split into for the first ranking pass.
-TOP_K_SALTS = 64
 
-
-def top_k_per_group(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    salt_by: Sequence[str],
-    rank: str = "rank",
-    salts: int = TOP_K_SALTS,
-) -> DataFrame:
+def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in ``rank``.
 
     ``order`` must be a total order within the group (end it with unique
-    columns) so ranks are repeatable.  The first pass ranks within
-    (group, hash of ``salt_by`` mod ``salts``) and keeps ``k`` per
-    sub-group; any row of the group's top ``k`` is also in the top ``k`` of
-    its sub-group, so the second pass, over at most ``k * salts`` rows per
-    group, gives the exact answer while no task sorts a whole large group.
+    columns) so ranks are repeatable.  Spark keeps only the first ``k`` rows
+    of a group in each task before it shuffles, so a large group is small
+    by the time it meets in one task.
     """
-    salt = F.pmod(F.xxhash64(*salt_by), F.lit(salts)).alias("_salt")
-    salted = rows.withColumn("_salt", salt)
-    first = Window.partitionBy(*group, "_salt").orderBy(*order)
-    kept = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
-    final = Window.partitionBy(*group).orderBy(*order)
-    return kept.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= k)
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wikiroute.functions import logs
 from wikiroute.operators import events as ev
-from wikiroute.operators.joins import join_dimension
 from wikiroute.operators.ranking import top_k_per_group
 
 
@@ -41,7 +40,7 @@ def top_articles_per_wiki(complete: DataFrame, k: int = 10) -> DataFrame:
         F.countDistinct("user_id").alias("users"),
     )
     ranked = top_k_per_group(
-        per_article, ["wiki_id"], [F.col("views").desc(), F.col("article_id").asc()], k, salt_by=["article_id"]
+        per_article, ["wiki_id"], [F.col("views").desc(), F.col("article_id").asc()], k,
     )
     return ranked.select("wiki_id", "article_id", "views", "users", F.col("rank").cast("int"))
 
@@ -50,7 +49,7 @@ def top_readers_per_wiki(complete: DataFrame, k: int = 5) -> DataFrame:
     """Each wiki's ``k`` users with the most views there, ties by user id, with views and rank."""
     per_user = complete.groupBy("wiki_id", "user_id").agg(F.count(F.lit(1)).alias("views"))
     ranked = top_k_per_group(
-        per_user, ["wiki_id"], [F.col("views").desc(), F.col("user_id").asc()], k, salt_by=["user_id"]
+        per_user, ["wiki_id"], [F.col("views").desc(), F.col("user_id").asc()], k,
     )
     return ranked.select("wiki_id", "user_id", "views", F.col("rank").cast("int"))
 
@@ -137,7 +136,7 @@ def site_catalog_mismatch(lines: DataFrame, wikis: DataFrame) -> DataFrame:
         logs.request_param(logs.WIKI_KEY, logs.field(tokens, logs.REQUEST_FIELD)).alias("wiki_id"),
     ).where(F.col("wiki_id").isNotNull())
     catalog = wikis.select("wiki_id", F.col("site").alias("cat_site"), F.col("lang").alias("cat_lang"), F.lit(True).alias("known"))
-    joined = join_dimension(parsed, catalog, on="wiki_id", how="left")
+    joined = parsed.join(catalog, on="wiki_id", how="left")
     problem = (
         F.when(F.col("known").isNull(), F.lit("unknown_wiki"))
         .when(~F.col("site").eqNullSafe(F.col("cat_site")), F.lit("site"))
@@ -234,7 +233,7 @@ def cohort_retention(timed_complete: DataFrame) -> DataFrame:
 def wiki_lang_rollup(complete: DataFrame, wikis: DataFrame) -> DataFrame:
     """Views and users per (catalog language, wiki), per language and overall (a rollup)."""
     catalog = wikis.select("wiki_id", F.col("lang").alias("cat_lang"))
-    joined = join_dimension(complete.select("user_id", "wiki_id"), catalog, on="wiki_id", how="left")
+    joined = complete.select("user_id", "wiki_id").join(catalog, on="wiki_id", how="left")
     labelled = joined.select("user_id", "wiki_id", F.coalesce("cat_lang", F.lit("unknown")).alias("lang"))
     rolled = labelled.rollup("lang", "wiki_id").agg(
         F.count(F.lit(1)).alias("views"),

@@ -17,6 +17,7 @@ sorted by user id across the output files taken in name order, and at most
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ REPORT_SCHEMA = "user_id STRING, is_same_article BOOLEAN, is_same_wiki BOOLEAN"
 # empty field stays the empty user id.
 _UNQUOTED_EMPTY = "\u0000"
 
+log = logging.getLogger(__name__)
+
 
 def write_sorted_csv(data: DataFrame, path: str, sort_column: str, partitions: int = 50) -> None:
     """Write ``data`` as headed CSV sorted by ``sort_column`` across at most ``partitions`` files.
@@ -63,10 +66,12 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def run(spark: SparkSession, input_path: str, output_path: str, partitions: int = 50) -> None:
     """Read every line of every file under ``input_path``, build the visit report, write it to ``output_path``."""
+    log.info("reading %s", input_path)
     lines = read_text_log(spark, input_path)
     report = pr.returning_profiles(ev.complete_events(ev.parse_events(lines))).select(
         "user_id", "is_same_article", "is_same_wiki"
     )
+    log.info("writing %s", output_path)
     write_sorted_csv(report, output_path, "user_id", partitions)
 
 
@@ -87,6 +92,7 @@ def parse_arguments(argv: list[str]) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_arguments(sys.argv[1:] if argv is None else argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(message)s")
     builder = SparkSession.builder.appName("visit-report")
     if args.local:
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
 from wikiroute.operators import traffic
-from wikiroute.operators.joins import join_dimension
 from wikiroute.plans.log_queries import PARSED_LOG_CTE, complete, events, timed_complete, view_log
 from wikiroute.sources.tables import WIKIS, read_table
 
@@ -179,7 +178,7 @@ def report_wiki_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     wikis = read_table(spark, tables_dir, WIKIS).select("wiki_id", "name", "lang")
     first = wikis.select(F.col("wiki_id").alias("first_wiki"), F.col("name").alias("first_name"), F.col("lang").alias("first_lang"))
     last = wikis.select(F.col("wiki_id").alias("last_wiki"), F.col("name").alias("last_name"), F.col("lang").alias("last_lang"))
-    named = join_dimension(join_dimension(rep, first, "first_wiki", "left"), last, "last_wiki", "left")
+    named = rep.join(first, "first_wiki", "left").join(last, "last_wiki", "left")
     return named.select(
         "user_id", "is_same_article", "is_same_wiki",
         "first_wiki", "first_name", "first_lang", "last_wiki", "last_name", "last_lang",
@@ -289,6 +288,26 @@ FROM events WHERE user_id IS NOT NULL GROUP BY user_id"""
 )
 
 
+def returning_user_wiki_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wiki where report users started: users, those whose every complete view stayed on it, and their share."""
+    users = complete(spark, tables_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.min(pr.view_order()).alias("first"), F.min("wiki_id").alias("least"), F.max("wiki_id").alias("greatest")
+    )
+    loyal = F.count(F.when(F.col("least") == F.col("greatest"), 1))
+    return users.where("visits >= 2").groupBy(F.col("first.wiki").alias("wiki_id")).agg(
+        F.count(F.lit(1)).alias("users"), loyal.alias("loyal_users"), (loyal / F.count(F.lit(1))).alias("loyal_share")
+    )
+
+
+RETURNING_USER_WIKI_LOYALTY_SQL = (
+    "WITH" + PARSED_LOG_CTE + PROFILES_CTE
+    + """, wikis_seen AS (SELECT user_id, count(DISTINCT wiki_id) AS n FROM complete GROUP BY user_id)
+SELECT first_wiki AS wiki_id, count(*) AS users, count(*) FILTER (WHERE n = 1) AS loyal_users,
+       count(*) FILTER (WHERE n = 1) / count(*) AS loyal_share
+FROM profiles JOIN wikis_seen USING (user_id) WHERE visits >= 2 GROUP BY first_wiki"""
+)
+
+
 def report_by_last_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each wiki where returning users ended: how many, and how many had started on it and on the same article."""
     rep = pr.returning_profiles(complete(spark, tables_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikiroute.operators import profiles as pr
 from wikiroute.plans.log_queries import PARSED_LOG_CTE, complete
-from wikiroute.sources.tables import PROFILE_STATE, read_table
+from wikiroute.sources.managed import VersionedTable
+from wikiroute.sources.tables import PROFILE_STATE, read_table, run_dir
 
 # When the merge runs: the end of the log's week.
 RUN_AT = dt.datetime(2024, 5, 8, tzinfo=dt.timezone.utc)
@@ -18,9 +19,14 @@ def profile_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PROFILE_STATE)
 
 
-def profile_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The state table with the log's complete views merged in."""
-    return pr.merge_state(profile_state(spark, tables_dir), complete(spark, tables_dir), RUN_AT)
+def profile_state_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the log's complete views into the state table, publish it as a new version, and return that.
+
+    Readers see the version before until the new one is whole.
+    """
+    table = VersionedTable(spark, state_dir or run_dir(spark, "profile_state"))
+    table.write({"data": pr.merge_state(profile_state(spark, tables_dir), complete(spark, tables_dir), RUN_AT)})
+    return table.read()
 
 
 # DuckDB: the merged state.  For users with views in the log every

@@ -17,6 +17,10 @@ from wikiroute.sources.managed import write_partitioned
 from wikiroute.sources.tables import run_dir
 
 EVENTS_TABLE_COLUMNS = ("log_file", "line_no", "user_id", "timestamp", "article_id", "wiki_id", "event_date")
+# Stated on reading: the type of a partition column is otherwise guessed from the folders' names.
+EVENTS_TABLE_SCHEMA = (
+    "log_file STRING, line_no BIGINT, user_id STRING, timestamp TIMESTAMP, article_id STRING, wiki_id STRING, event_date DATE"
+)
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def write_events_table(lines: DataFrame, path: str) -> None:
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENTS_TABLE_COLUMNS)
+    return spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(path).select(*EVENTS_TABLE_COLUMNS)
 
 
 def events_table_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,16 +33,15 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str = SERIES_SCHEMA)
 def write_csv_folder(data: DataFrame, path: str, partitions: int = 50) -> None:
     """Write ``data`` as headed CSV into ``path``, replacing what it held.
 
-    At most ``partitions`` files are written.  When the input has more
-    partitions than that, it is shuffled down to ``partitions`` rather than
-    coalesced, so the work before the write keeps its full parallelism.
+    At most ``partitions`` files are written.  The input is shuffled into
+    them rather than coalesced, so the work before the write keeps its full
+    parallelism.
     ``''`` is written as a quoted empty field and NULL as nothing, so a
     read with :func:`read_csv_folder` returns the same rows.
     """
-    if data.rdd.getNumPartitions() > partitions:
-        data = data.repartition(partitions)
     (
-        data.write.mode("overwrite")
+        data.repartition(partitions)
+        .write.mode("overwrite")
         .option("header", "true")
         .option("sep", ",")
         .option("emptyValue", '""')

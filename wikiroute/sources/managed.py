@@ -33,13 +33,12 @@ def write_partitioned(
 
     Partitions absent from ``data`` are kept, so writing the same input
     twice leaves the same table.  NULL partition values get a partition of
-    their own.  Rows are range-partitioned by the partition column and then
-    ``cluster_by``: each task writes a contiguous slice, so a task touches
-    one or two partitions, files stay large, and a partition value holding
-    a large share of the rows is spread over many tasks instead of one.
+    their own.  Rows are dealt out by the partition column, and adaptive
+    execution splits a value that holds a large share of them over many
+    tasks and joins small ones; each file is sorted by ``cluster_by``.
     """
     (
-        data.repartitionByRange(partition_column, *cluster_by)
+        data.hint("rebalance", partition_column)
         .sortWithinPartitions(partition_column, *cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

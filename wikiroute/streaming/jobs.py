@@ -89,7 +89,9 @@ def start_quarantine(
 
 def read_file_sink(spark: SparkSession, path: str, columns) -> DataFrame:
     """Rows committed by a streaming file sink (read through its log, so half-written files are skipped)."""
-    return spark.read.parquet(path).select(*columns)
+    rows = spark.read.parquet(path)
+    # The type of a partition column is guessed from the folders' names, which fails where all are NULL.
+    return rows.select(*[F.col(c).cast("date") if c == "event_date" else c for c in columns])
 
 
 def _timed_complete(lines: DataFrame) -> DataFrame:
