@@ -123,5 +123,6 @@ def rolling_min(values: np.ndarray, n: int) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenated integer ranges ``starts[i] .. starts[i] + lengths[i] - 1``."""
     total = int(lengths.sum())
-    shift = np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths) if total else np.zeros(0, np.int64)
-    return np.arange(total) + shift
+    if not total:
+        return np.zeros(0, np.int64)
+    return np.arange(total) + np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,47 @@ from wikiroute.llm.arrays import Words, ranges
 REMEMBERED = 1_500_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class KnownWords:
+    """Ids of the words met so far, in sorted arrays: a few dozen bytes for each word."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.keys, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def look_up(self, keys: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word begin, how many there are, and the array that holds them.
+
+        ``keys`` are sorted hashes; ``spell`` gives the words at some of their positions.
+        """
+        at = np.searchsorted(self.keys, keys)
+        met = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        met[inside] = self.keys[at[inside]] == keys[inside]
+        new, flat = np.flatnonzero(~met), array("I")
+        counts = []
+        for encoding in self.tokenizer.encode_batch_fast(spell(new), add_special_tokens=False):
+            found = encoding.ids
+            counts.append(len(found))
+            flat.extend(found)
+        counts = np.array(counts, np.int64)
+        start, size = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        start[met], size[met] = self.start[at[met]], self.size[at[met]]
+        start[new], size[new] = len(self.ids) + np.cumsum(counts) - counts, counts
+        ids = np.concatenate([self.ids, np.frombuffer(flat, np.uint32)]) if flat else self.ids
+        if len(self.keys) < REMEMBERED:
+            merged = np.concatenate([self.keys, keys[new]])
+            order = np.argsort(merged, kind="stable")
+            self.keys, self.ids = merged[order], ids
+            self.start, self.size = np.concatenate([self.start, start[new]])[order], np.concatenate([self.size, counts])[order]
+        return start, size, ids
+
+
+@lru_cache(maxsize=1)
+def _known(definition: str) -> KnownWords:
+    return KnownWords(definition)
 
 
 def encode_words(text: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
@@ -34,20 +70,14 @@ def encode_words(text: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarra
     ``definition`` is the tokenizer's JSON; it must drop white space and
     treat what lies between as units of its own.
     """
-    tokenizer, known = _tokenizer(definition)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     words = Words.of(text)
     values, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    keys = values.tolist()
-    new = [i for i, key in enumerate(keys) if key not in known]
     data = words.data.tobytes()
-    batch = [data[words.start[i]: words.stop[i]].decode() for i in sample[new]]
-    encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-    fresh = {keys[i]: array("I", encoding.ids).tobytes() for i, encoding in zip(new, encoded)}
-    parts = [known.get(key) or fresh.get(key, b"") for key in keys]
-    if len(known) < REMEMBERED:
-        known.update(fresh)
-    size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-    flat, start = np.frombuffer(b"".join(parts), "<u4"), np.r_[0, np.cumsum(size)[:-1]] if len(size) else size
+
+    def spell(some: np.ndarray) -> list[str]:
+        return [data[a:b].decode() for a, b in zip(words.start[sample[some]].tolist(), words.stop[sample[some]].tolist())]
+
+    start, size, known = _known(definition).look_up(values, spell)
     lengths = size[which]
-    ids = flat[ranges(start[which], lengths)] if len(lengths) else flat
-    return ids, np.r_[0, np.cumsum(lengths)][words.first]
+    return known[ranges(start[which], lengths)], np.r_[0, np.cumsum(lengths)][words.first]
