@@ -16,7 +16,7 @@ def _df(spark, rows):
 
 
 def test_change_table_keeps_latest_row_per_key_across_replays_and_compaction(spark, scratch):
-    table = ChangelogTable(spark, os.path.join(scratch, "t"), key="k", compact_every=2)
+    table = ChangelogTable(spark, os.path.join(scratch, "t"), keys=["k"], compact_every=2)
     table.write(0, _df(spark, [("a", 1), ("b", 1)]))
     table.write(1, _df(spark, [("a", 2)]))
     table.write(1, _df(spark, [("a", 2)]))  # a replayed batch changes nothing
@@ -26,15 +26,6 @@ def test_change_table_keeps_latest_row_per_key_across_replays_and_compaction(spa
     assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
 
 
-def test_change_table_replaces_all_rows_of_a_key(spark, scratch):
-    table = ChangelogTable(spark, os.path.join(scratch, "m"), key="k", compact_every=3, rows_per_key="many")
-    table.write(0, _df(spark, [("a", 1), ("a", 2), ("b", 1)]))
-    table.write(1, _df(spark, [("a", 5)]))
-    table.write(2, _df(spark, [("b", 7), ("b", 8)]))
-    table.write(3, _df(spark, [("c", 1)]))
-    assert sorted(map(tuple, table.read(SCHEMA).collect())) == [("a", 5), ("b", 7), ("b", 8), ("c", 1)]
-
-
 def test_unpublished_version_is_invisible(spark, scratch):
     root = os.path.join(scratch, "v")
     table = VersionedTable(spark, root)

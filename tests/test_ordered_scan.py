@@ -93,4 +93,5 @@ def test_sessions_plan_scans_the_log_once(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("FileScan parquet") == 1
-    assert "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan and "Python" not in plan

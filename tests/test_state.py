@@ -9,9 +9,10 @@ from comparison import normalized
 from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
 from wikiroute.plans import report_queries as rq
-from wikiroute.plans.incremental import STATE_SCHEMA, IncrementalVisitReport
+from wikiroute.plans.incremental import STATE_SCHEMA, IncrementalVisitReport, rows_of_files
 from wikiroute.plans.log_queries import complete, view_log
 from wikiroute.plans.state_queries import RUN_AT, profile_state
+from wikiroute.plans.table_jobs import compact_log, compacted, read_compacted_log
 
 ODD = "odd"
 
@@ -43,7 +44,7 @@ def test_unchanged_users_keep_their_rows(spark, data_root):
 
 
 def _landing(spark, data_root):
-    return view_log(spark, f"{data_root}/sf0.001")
+    return compacted(view_log(spark, f"{data_root}/sf0.001"))
 
 
 def test_incremental_runs_in_any_grouping_give_the_report(spark, data_root, scratch):
@@ -62,6 +63,26 @@ def test_incremental_runs_in_any_grouping_give_the_report(spark, data_root, scra
     assert processed.count() == len(files) == processed.distinct().count()
 
 
+def test_incremental_run_reads_only_dates_with_new_files(spark, scratch):
+    # Made-up lines of two days; the second day's file arrives after the first run.
+    schema = "raw STRING, log_file STRING, line_no BIGINT"
+    first = spark.createDataFrame([("s|w|x|u|/w?a=1&c=1", "logs/2024/05/01/00/a.log", 1)], schema)
+    second = spark.createDataFrame([("s|w|x|u|/w?a=1&c=1", "logs/2024/05/02/00/a.log", 1)], schema)
+    folder = os.path.join(scratch, "log")
+    job = IncrementalVisitReport(spark, os.path.join(scratch, "report"))
+    compact_log(first, folder)
+    job.run(read_compacted_log(spark, folder))
+    compact_log(second, folder)
+    log = read_compacted_log(spark, folder)
+    rows = rows_of_files(log, job.fresh_files(log))
+    assert [r.log_file for r in rows.collect()] == ["logs/2024/05/02/00/a.log"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):]
+    assert "2024-05-02" in filters and "2024-05-01" not in filters
+    job.run(log)
+    assert [r.user_id for r in job.report().collect()] == ["u"]
+
+
 def test_incremental_rerun_after_a_failed_run(spark, data_root, scratch):
     landing = _landing(spark, data_root)
     root = os.path.join(scratch, "inc_fail")

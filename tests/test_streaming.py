@@ -8,6 +8,7 @@ from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
 from wikiroute.operators import sessions as se
 from wikiroute.plans.table_jobs import typed_events
+from wikiroute.sources.managed import ChangelogTable
 from wikiroute.streaming import jobs
 
 
@@ -87,19 +88,33 @@ def test_quarantine_stream_equals_batch(spark, data_root, scratch):
     assert passed + len(got) == log.count()
 
 
-def test_session_merge_joins_sessions_with_a_late_view():
-    import pandas as pd
-
-    merge, _ = jobs.session_state_functions(1800)
-    early = merge([], pd.DataFrame({"t": [0, 100], "article_id": ["1", "2"], "wiki_id": ["w", "w"]}))
-    later = merge(early, pd.DataFrame({"t": [3700], "article_id": ["3"], "wiki_id": ["w"]}))
-    assert len(later) == 2
-    # A late view 30 minutes after the first session and before the second joins them.
-    bridged = merge(later, pd.DataFrame({"t": [1900], "article_id": ["9"], "wiki_id": ["v"]}))
-    assert len(bridged) == 1
-    start, end, views, first, last = bridged[0]
-    assert (start, end, views) == (0, 3700, 4)
-    assert first == [0, "1", "w"] and last == [3700, "3", "w"]
+def test_late_view_joins_two_sessions_and_touches_one_bucket(spark, scratch):
+    # Made-up lines: two sessions over 30 minutes apart, then a late view between them.
+    source, out = os.path.join(scratch, "landing"), os.path.join(scratch, "sessions")
+    found = []
+    for i, times in enumerate([["10:00", "11:00"], ["10:30"]]):
+        rows = [(f"s|w|<134>2024-05-01T{t}:00Z|u|/w?a={i}&c=1", f"f{i}", n) for n, t in enumerate(times)]
+        # The first batch also has another reader, whom the second one leaves alone.
+        rows += [("s|w|<134>2024-05-01T10:00:00Z|v|/w?a=1&c=1", "f0", 9)] if i == 0 else []
+        spark.createDataFrame(rows, jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.start_user_sessions(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt")).awaitTermination()
+        found.append(sorted((r.user_id, r.session_no, r.views) for r in jobs.read_user_sessions(spark, out).collect()))
+    assert found == [[("u", 1, 1), ("u", 2, 1), ("v", 1, 1)], [("u", 1, 3), ("v", 1, 1)]]
+    changes = ChangelogTable(spark, out, keys=jobs.BUCKET).changes(1)
+    assert [(r.user_id, r.views) for r in changes.collect()] == [("u", 1)]
+
+
+def test_hourly_batch_writes_only_touched_hours(spark, scratch):
+    # Made-up lines: two hours, then one more reader of the first hour.
+    source, out = os.path.join(scratch, "landing"), os.path.join(scratch, "hourly")
+    for i, views in enumerate([[("10:00", "u"), ("12:00", "u")], [("10:40", "v"), ("10:50", "u")]]):
+        rows = [(f"s|w|<134>2024-05-01T{t}:00Z|{user}|/w?a=1&c=1", f"f{i}", n) for n, (t, user) in enumerate(views)]
+        spark.createDataFrame(rows, jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.start_wiki_hourly_views(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    changes = ChangelogTable(spark, os.path.join(out, "hours"), keys=jobs.HOUR).changes(1)
+    assert [(r.window_start.hour, r.views, r.users) for r in changes.collect()] == [(10, 3, 2)]
+    got = sorted((r.window_start.hour, r.views, r.users) for r in jobs.read_wiki_hourly_views(spark, out).collect())
+    assert got == [(10, 3, 2), (12, 1, 1)]
 
 
 def test_sessions_stream_equals_batch_sessions(spark, data_root, scratch):

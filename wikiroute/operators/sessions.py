@@ -3,8 +3,12 @@
 A user's timed complete views are ordered by ``(timestamp, article_id,
 wiki_id)``.  A session starts at the first view and at every view more than
 ``gap_seconds`` after the previous one; a gap of exactly ``gap_seconds``
-stays in the session.  Ordering uses :func:`~wikiroute.operators.ordered.ordered_scan`,
-so one very active user does not end up sorted by a single task.
+stays in the session.
+
+Views are grouped by user and time bucket, each bucket as long as the session
+gap.  Two views in one bucket are never in different sessions, and a user has
+at most one summary row per bucket, so a very active user's views are spread
+over many tasks and only the short list of their buckets is put in order.
 """
 
 from __future__ import annotations
@@ -12,116 +16,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikiroute.operators.ordered import ordered_scan, time_bucket
+from wikiroute.operators.ordered import time_bucket
 from wikiroute.operators.profiles import view_order
 
 SESSION_GAP_SECONDS = 30 * 60
-# Width of the time buckets an ordered scan splits a user's views into.
-SCAN_BUCKET_SECONDS = 300
 
-VIEW_ORDER = ("timestamp", "article_id", "wiki_id")
 
+def view_buckets(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Views per user and time bucket, with the bucket's first and last view."""
+    order = view_order()
+    return timed_views.groupBy("user_id", time_bucket("timestamp", gap_seconds).alias("time_bucket")).agg(
+        F.count(F.lit(1)).alias("views"), F.min(order).alias("first"), F.max(order).alias("last")
+    )
 
-def with_previous_view(timed_views: DataFrame, bucket_seconds: int = SCAN_BUCKET_SECONDS) -> DataFrame:
-    """Each timed view with its user's previous view: ``prev_timestamp``, ``prev_article_id``, ``prev_wiki_id``.
 
-    The time bucket stays as column ``time_bucket``, so a later scan by the
-    same buckets needs no new shuffle.
-    """
-    return ordered_scan(
-        timed_views.select("user_id", *VIEW_ORDER, time_bucket("timestamp", bucket_seconds).alias("time_bucket")),
-        keys=["user_id"],
-        order=VIEW_ORDER,
-        bucket="time_bucket",
-        carry=VIEW_ORDER,
+def sessions_of_buckets(buckets: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session, from the rows of :func:`view_buckets`."""
+    along = Window.partitionBy("user_id").orderBy("time_bucket")
+    pause = F.unix_seconds("first.ts") - F.unix_seconds(F.lag("last.ts").over(along))
+    starts = F.when(pause <= gap_seconds, 0).otherwise(1)
+    numbered = buckets.withColumn("starts", starts).withColumn("session_no", F.sum("starts").over(along).cast("int"))
+    found = numbered.groupBy("user_id", "session_no").agg(
+        F.sum("views").alias("views"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    return found.select(
+        "user_id", "session_no",
+        F.col("first.ts").alias("session_start"), F.col("last.ts").alias("session_end"), "views",
+        F.col("first.article").alias("first_article"), F.col("first.wiki").alias("first_wiki"),
+        F.col("last.article").alias("last_article"), F.col("last.wiki").alias("last_wiki"),
     )
 
 
-def _gap(df: DataFrame):
-    return F.unix_seconds("timestamp") - F.unix_seconds("prev_timestamp")
+def user_sessions(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session: start, end, views and the first and last article and wiki."""
+    return sessions_of_buckets(view_buckets(timed_views, gap_seconds), gap_seconds)
 
 
-def session_views(
-    timed_views: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = SCAN_BUCKET_SECONDS,
-) -> DataFrame:
-    """Each timed view with ``session_no``, its 1-based session among the user's sessions.
+def consecutive_views(timed_views: DataFrame, bucket_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's pairs of consecutive views, as structs ``previous`` and ``view`` in the view order.
 
-    One ordered pass: inside each (user, time bucket) a window gives each
-    view's previous view and the running count of session starts after the
-    bucket's first view; a per-bucket summary, computed from that window's
-    output, gives the bucket's last view and its number of starts, and a
-    small window over a user's buckets turns those into the previous view
-    of each bucket's first row and the starts before the bucket.
+    Pairs inside a time bucket come from the bucket's own ordering; pairs
+    across buckets from each bucket's first and last view.  Both read the
+    same shuffled rows.
     """
-    b = "time_bucket"
-    rows = timed_views.select("user_id", *VIEW_ORDER, time_bucket("timestamp", bucket_seconds).alias(b))
-    inside = Window.partitionBy("user_id", b).orderBy(*[F.col(c).asc_nulls_first() for c in VIEW_ORDER])
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lag_ts = F.lag("timestamp").over(inside)
-    scanned = (
-        rows.withColumn("_rn", F.row_number().over(inside))
-        .withColumn("_lag_ts", lag_ts)
-        .withColumn("_lag_article", F.lag("article_id").over(inside))
-        .withColumn("_lag_wiki", F.lag("wiki_id").over(inside))
-    )
-    inner_start = (F.col("_rn") > 1) & (F.unix_seconds("timestamp") - F.unix_seconds("_lag_ts") > gap_seconds)
-    scanned = scanned.withColumn("_inner", F.when(inner_start, 1).otherwise(0))
-    scanned = scanned.withColumn("_run_inner", F.sum("_inner").over(upto))
-
-    last = F.col("_rn")
-    summary = scanned.groupBy("user_id", b).agg(
-        F.min_by("timestamp", last).alias("_first_ts"),
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in VIEW_ORDER]), last).alias("_last"),
-        F.max_by("_run_inner", last).alias("_inner_total"),
-    )
-    across = Window.partitionBy("user_id").orderBy(b)
-    prev_last = F.lag("_last").over(across)
-    summary = summary.withColumn("_prev", prev_last)
-    first_starts = F.col("_prev").isNull() | (
-        F.unix_seconds("_first_ts") - F.unix_seconds(F.col("_prev.timestamp")) > gap_seconds
-    )
-    summary = summary.withColumn("_first_flag", F.when(first_starts, 1).otherwise(0))
-    summary = summary.select(
-        "user_id", b, "_prev", "_first_flag",
-        F.coalesce(
-            F.sum(F.col("_first_flag") + F.col("_inner_total")).over(across.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    joined = scanned.join(summary, ["user_id", b])
-    first_row = F.col("_rn") == 1
-    return joined.select(
-        "user_id", *VIEW_ORDER,
-        F.when(first_row, F.col("_prev.timestamp")).otherwise(F.col("_lag_ts")).alias("prev_timestamp"),
-        F.when(first_row, F.col("_prev.article_id")).otherwise(F.col("_lag_article")).alias("prev_article_id"),
-        F.when(first_row, F.col("_prev.wiki_id")).otherwise(F.col("_lag_wiki")).alias("prev_wiki_id"),
-        (F.col("_before") + F.col("_first_flag") + F.col("_run_inner")).cast("int").alias("session_no"),
-        F.when(first_row, F.col("_first_flag") == 1).otherwise(F.col("_inner") == 1).alias("starts_session"),
-    )
+    rows = timed_views.select(
+        "user_id", view_order().alias("view"), time_bucket("timestamp", bucket_seconds).alias("time_bucket")
+    ).repartition("user_id", "time_bucket")
+    inside = Window.partitionBy("user_id", "time_bucket").orderBy("view")
+    across = Window.partitionBy("user_id").orderBy("time_bucket")
+    ends = rows.groupBy("user_id", "time_bucket").agg(F.min("view").alias("first"), F.max("view").alias("last"))
+    within = rows.select("user_id", F.lag("view").over(inside).alias("previous"), "view")
+    between = ends.select("user_id", F.lag("last").over(across).alias("previous"), F.col("first").alias("view"))
+    return within.unionByName(between).where("previous is not null")
 
 
-def user_sessions(
-    timed_views: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = SCAN_BUCKET_SECONDS,
-) -> DataFrame:
-    """One row per session: start, end, views and the first and last article and wiki."""
-    views = session_views(timed_views, gap_seconds, bucket_seconds)
-    order = view_order()
-    agg = views.groupBy("user_id", "session_no").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("views"),
-        F.min(order).alias("_first"),
-        F.max(order).alias("_last"),
-    )
-    return agg.select(
-        "user_id", "session_no", "session_start", "session_end", "views",
-        F.col("_first.article").alias("first_article"), F.col("_first.wiki").alias("first_wiki"),
-        F.col("_last.article").alias("last_article"), F.col("_last.wiki").alias("last_wiki"),
-    )
+def _gap():
+    return F.unix_seconds("view.ts") - F.unix_seconds("previous.ts")
 
 
 def session_edge_report(sessions: DataFrame, min_views: int = 2) -> DataFrame:
@@ -135,20 +85,14 @@ def session_edge_report(sessions: DataFrame, min_views: int = 2) -> DataFrame:
     )
 
 
-def view_steps(
-    timed_views: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = SCAN_BUCKET_SECONDS,
-) -> DataFrame:
+def view_steps(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Consecutive pairs of views in one session: user, from and to (wiki, article)."""
-    with_prev = with_previous_view(timed_views, bucket_seconds)
-    inside = F.col("prev_timestamp").isNotNull() & (_gap(with_prev) <= gap_seconds)
-    return with_prev.where(inside).select(
+    return consecutive_views(timed_views).where(_gap() <= gap_seconds).select(
         "user_id",
-        F.col("prev_wiki_id").alias("from_wiki"),
-        F.col("prev_article_id").alias("from_article"),
-        F.col("wiki_id").alias("to_wiki"),
-        F.col("article_id").alias("to_article"),
+        F.col("previous.wiki").alias("from_wiki"),
+        F.col("previous.article").alias("from_article"),
+        F.col("view.wiki").alias("to_wiki"),
+        F.col("view.article").alias("to_article"),
     )
 
 
@@ -164,13 +108,12 @@ def article_transitions(steps: DataFrame) -> DataFrame:
 GAP_BUCKETS = (("0s", 0), ("1-59s", 1), ("1-59m", 60), ("1-23h", 3600), ("1d+", 86400))
 
 
-def view_gap_histogram(timed_views: DataFrame, bucket_seconds: int = SCAN_BUCKET_SECONDS) -> DataFrame:
+def view_gap_histogram(timed_views: DataFrame) -> DataFrame:
     """Number of gaps between a user's consecutive timed views, and users having one, per gap bucket.
 
     All five buckets appear, with zeros when empty.
     """
-    with_prev = with_previous_view(timed_views, bucket_seconds)
-    gaps = with_prev.where(F.col("prev_timestamp").isNotNull()).select("user_id", _gap(with_prev).alias("gap"))
+    gaps = consecutive_views(timed_views).select("user_id", _gap().alias("gap"))
     label = F.lit(GAP_BUCKETS[0][0])
     for name, lower in GAP_BUCKETS[1:]:
         label = F.when(F.col("gap") >= lower, F.lit(name)).otherwise(label)

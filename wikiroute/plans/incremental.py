@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
 from wikiroute.plans.log_queries import view_log
+from wikiroute.plans.table_jobs import compact_log, read_compacted_log
 from wikiroute.sources.managed import VersionedTable
 from wikiroute.sources.tables import run_dir
 
@@ -34,6 +35,15 @@ STATE_SCHEMA = (
 FILES_SCHEMA = "log_file STRING"
 
 
+def rows_of_files(log: DataFrame, files: DataFrame) -> DataFrame:
+    """The log's rows of ``files``, read from the partitions of those files' arrival dates alone."""
+    dates = [r.arrival_date for r in files.select("arrival_date").distinct().collect()]
+    arrived = F.col("arrival_date").isin([d for d in dates if d])
+    if None in dates:
+        arrived |= F.col("arrival_date").isNull()
+    return log.where(arrived).join(files.select("log_file"), "log_file", "left_semi")
+
+
 class IncrementalVisitReport:
     """The job's state, kept in versions under ``root``."""
 
@@ -53,18 +63,21 @@ class IncrementalVisitReport:
             return self.spark.createDataFrame([], "user_id STRING, is_same_article BOOLEAN, is_same_wiki BOOLEAN")
         return self.table.read("report").orderBy("user_id")
 
-    def run(self, landing: DataFrame, run_at: dt.datetime | None = None) -> int | None:
-        """Process the landing files (rows ``raw, log_file, line_no``) not yet processed.
+    def fresh_files(self, log: DataFrame) -> DataFrame:
+        """Landing files of the compacted log not yet processed, with their arrival dates; reads no lines."""
+        return log.select("log_file", "arrival_date").distinct().join(self.processed_files(), "log_file", "left_anti")
+
+    def run(self, log: DataFrame, run_at: dt.datetime | None = None) -> int | None:
+        """Process the landing files of the compacted log (see ``compact_log``) not yet processed.
 
         Returns the new version number, or None when there was nothing new.
         """
         run_at = run_at or dt.datetime.now(dt.timezone.utc)
         done = self.processed_files()
-        fresh = landing.join(done, "log_file", "left_anti")
-        fresh_files = fresh.select("log_file").distinct().checkpoint()
+        fresh_files = self.fresh_files(log).checkpoint()
         if fresh_files.isEmpty():
             return None
-        rows = landing.join(fresh_files, "log_file", "left_semi")
+        rows = rows_of_files(log, fresh_files)
         complete = ev.complete_events(ev.parse_events(rows))
         new_state = pr.merge_state(self.state(), complete, run_at).checkpoint()
         report = pr.edge_match_flags(new_state.where(F.col("visits") >= 2)).select(
@@ -72,15 +85,17 @@ class IncrementalVisitReport:
         )
         return self.table.write({
             "state": new_state,
-            "files": done.unionByName(fresh_files),
+            "files": done.unionByName(fresh_files.select("log_file")),
             "report": report,
         })
 
 
 def incremental_visit_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Run the job over the log's landing files (a second run finds nothing new) and return the report."""
-    job = IncrementalVisitReport(spark, root or run_dir(spark, "incremental_visit_report"))
-    landing = view_log(spark, tables_dir)
-    job.run(landing)
-    job.run(landing)
+    """Compact the log, run the job over it (a second run finds nothing new) and return the report."""
+    root = root or run_dir(spark, "incremental_visit_report")
+    compact_log(view_log(spark, tables_dir), f"{root}/log")
+    log = read_compacted_log(spark, f"{root}/log")
+    job = IncrementalVisitReport(spark, f"{root}/report")
+    job.run(log)
+    job.run(log)
     return job.report()

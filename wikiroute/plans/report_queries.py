@@ -102,9 +102,13 @@ SORTED_REPORT_SQL = (
 
 
 def exactly_once_visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The visit report with re-delivered copies of a line counted once."""
-    lines = ev.redelivery_dedup(view_log(spark, tables_dir))
-    return pr.visit_report(ev.complete_events(ev.parse_events(lines)))
+    """The visit report with re-delivered copies of a line counted once.
+
+    Copies are found among the parsed views, so only short fields and a
+    digest of each line are shuffled.
+    """
+    views = ev.complete_events(ev.parse_events(view_log(spark, tables_dir), keep=("log_file", "line_no", "raw")))
+    return pr.visit_report(views.withColumn("raw", F.md5("raw")).distinct())
 
 
 EXACTLY_ONCE_VISIT_REPORT_SQL = (

@@ -22,6 +22,8 @@ EVENTS_TABLE_SCHEMA = (
     "log_file STRING, line_no BIGINT, user_id STRING, timestamp TIMESTAMP, article_id STRING, wiki_id STRING, event_date DATE"
 )
 
+COMPACTED_LOG_SCHEMA = "raw STRING, log_file STRING, line_no BIGINT, arrival_date DATE"
+
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """One typed event row per log line, with its landing file, line number and UTC event date."""
@@ -61,19 +63,21 @@ def compact_log(lines: DataFrame, path: str) -> None:
     """Rewrite landing-file rows into a parquet table partitioned by arrival date.
 
     Each arrival date present is replaced as a whole, so compacting the
-    same files again gives the same table.  Rows are range-partitioned and
-    written in date, file and line order: a busy date is spread over many
-    tasks, and parquet statistics on the file and line columns stay
-    selective.
+    same files again gives the same table.  A busy date is spread over many
+    tasks, and each file is written in file and line order.
     """
     write_partitioned(compacted(lines), path, "arrival_date", cluster_by=("log_file", "line_no"))
 
 
+def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(COMPACTED_LOG_SCHEMA).parquet(path)
+
+
 def log_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the log into a table partitioned by arrival date; return it read back."""
     folder = out_dir or run_dir(spark, "log_compaction")
     compact_log(view_log(spark, tables_dir), folder)
-    return spark.read.parquet(folder).select("raw", "log_file", "line_no", "arrival_date")
+    return read_compacted_log(spark, folder)
 
 
 LOG_COMPACTION_SQL = r"""SELECT raw, log_file, line_no,

@@ -148,18 +148,15 @@ class ChangelogTable:
     micro-batch costs in proportion to its changes, not to the table.
     Every ``compact_every`` batches the newest snapshot and the changes
     after it are folded into a new snapshot.  Reading folds the newest
-    snapshot with the published changes after it, keeping each key's rows
-    from the latest batch that wrote the key: an aggregate by key (and, for
-    keys with several rows, a semi join back on key and batch).
+    snapshot with the published changes after it, keeping each key's row
+    from the latest batch that wrote the key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 20, rows_per_key: str = "one"):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.keys = list(keys)
         self.compact_every = compact_every
-        # "one": a key has one row; "many": a batch replaces all rows of a key.
-        self.rows_per_key = rows_per_key
         self._snapshots = BatchSnapshots(spark, f"{self.root}/snapshots")
 
     def _change_folder(self, batch_id: int) -> str:
@@ -193,12 +190,13 @@ class ChangelogTable:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        cols = [c for c in rows.columns if c not in (self.key, "_batch")]
-        if self.rows_per_key == "one":
-            latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
-            return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in cols])
-        newest = rows.groupBy(self.key).agg(F.max("_batch").alias("_batch"))
-        return rows.join(newest, [self.key, "_batch"], "left_semi").select(self.key, *cols)
+        cols = [c for c in rows.columns if c not in (*self.keys, "_batch")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that batch ``batch_id`` wrote."""
+        return self.spark.read.parquet(self._change_folder(batch_id))
 
     def write(self, batch_id: int, changes: DataFrame) -> None:
         """Publish the changed rows of batch ``batch_id``; compact on every ``compact_every``-th batch."""

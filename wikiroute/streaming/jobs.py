@@ -3,10 +3,9 @@
 Landing files hold rows ``raw, log_file, line_no``.  Every job reads them
 as a file stream (new files are taken in modification-time order, a few
 per micro-batch), keeps its progress in a checkpoint folder, and writes
-through an exactly-once sink: Spark's file sink for appended tables, a
+through an exactly-once sink: Spark's file sink for appended tables, or a
 :class:`~wikiroute.sources.managed.ChangelogTable` for keyed outputs updated
-in place, or :class:`~wikiroute.sources.managed.BatchSnapshots` for small
-outputs republished whole.  Stopping a job at any point and starting it again
+in place.  Stopping a job at any point and starting it again
 with the same checkpoint resumes where it stopped, with no row lost or
 counted twice.  Late lines are never dropped except by the watermarked job,
 whose purpose that is.
@@ -17,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wikiroute.functions import logs
 from wikiroute.operators import events as ev
 from wikiroute.operators import profiles as pr
-from wikiroute.operators.sessions import SESSION_GAP_SECONDS
-from wikiroute.sources.managed import BatchSnapshots, ChangelogTable
+from wikiroute.operators.sessions import SESSION_GAP_SECONDS, sessions_of_buckets, view_buckets
+from wikiroute.sources.managed import ChangelogTable
 
 LANDING_SCHEMA = "raw STRING, log_file STRING, line_no BIGINT"
 EVENT_TABLE_COLUMNS = ("log_file", "line_no", "user_id", "timestamp", "article_id", "wiki_id", "event_date")
@@ -98,11 +96,7 @@ def _timed_complete(lines: DataFrame) -> DataFrame:
     return ev.parse_events(lines).where(ev.is_complete() & F.col("timestamp").isNotNull())
 
 
-PROFILE_SNAPSHOT_SCHEMA = (
-    "user_id STRING, visits BIGINT, "
-    "_first STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>, "
-    "_last STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>"
-)
+REPORT_SCHEMA = "user_id STRING, is_same_article BOOLEAN, is_same_wiki BOOLEAN"
 
 
 def start_visit_report(
@@ -111,21 +105,24 @@ def start_visit_report(
     """Keep per-user visit counts and end views in Spark's state store; keep the report table current.
 
     The streaming aggregate emits, per micro-batch, only the users whose
-    state changed, with their new totals; the sink appends those rows to a
+    state changed; those with two or more visits get a new report row in a
     :class:`~wikiroute.sources.managed.ChangelogTable`, so a batch costs in
-    proportion to its changes, and compacts it every ``compact_every``
-    batches.  Late lines update the state like any other, so they can move
-    a user's first view.
+    proportion to its changes.  Late lines update the state like any other,
+    so they can move a user's first view.
     """
-    spark = lines.sparkSession
-    table = ChangelogTable(spark, output_root, key="user_id", compact_every=compact_every)
+    table = ChangelogTable(lines.sparkSession, output_root, keys=["user_id"], compact_every=compact_every)
     order = pr.view_order()
     per_user = ev.complete_events(ev.parse_events(lines)).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("visits"), F.min(order).alias("_first"), F.max(order).alias("_last")
+        F.count(F.lit(1)).alias("visits"), F.min(order).alias("first"), F.max(order).alias("last")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, batch)
+        ends = batch.where("visits >= 2").select(
+            "user_id",
+            F.col("first.article").alias("first_article"), F.col("first.wiki").alias("first_wiki"),
+            F.col("last.article").alias("last_article"), F.col("last.wiki").alias("last_wiki"),
+        )
+        table.write(batch_id, pr.edge_match_flags(ends).select("user_id", "is_same_article", "is_same_wiki"))
 
     writer = per_user.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
@@ -133,43 +130,44 @@ def start_visit_report(
 
 def read_visit_report(spark: SparkSession, output_root: str) -> DataFrame:
     """The current report of a :func:`start_visit_report` job, sorted by user id."""
-    profiles = ChangelogTable(spark, output_root, key="user_id").read(PROFILE_SNAPSHOT_SCHEMA)
-    flat = profiles.select(
-        "user_id", "visits",
-        F.col("_first.article").alias("first_article"), F.col("_first.wiki").alias("first_wiki"),
-        F.col("_last.article").alias("last_article"), F.col("_last.wiki").alias("last_wiki"),
-    )
-    return pr.sorted_report(pr.edge_match_flags(flat.where(F.col("visits") >= 2)))
+    return ChangelogTable(spark, output_root, keys=["user_id"]).read(REPORT_SCHEMA).orderBy("user_id")
 
 
+HOUR = ["wiki_id", "window_start"]
 HOURLY_SCHEMA = "wiki_id STRING, window_start TIMESTAMP, views BIGINT, users BIGINT"
+READER_SCHEMA = "wiki_id STRING, window_start TIMESTAMP, user_id STRING, views BIGINT"
 
 
-def start_wiki_hourly_views(lines: DataFrame, output_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_wiki_hourly_views(
+    lines: DataFrame, output_root: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
+) -> StreamingQuery:
     """Views and distinct users per wiki and event hour, updated as lines arrive, late lines included.
 
-    The state store keeps one counter per (wiki, hour, user); each
-    micro-batch the complete table of counters is rolled up to (wiki, hour)
-    and published as a snapshot, so the output always reflects every line
-    seen so far.
+    The state store keeps one counter per (wiki, hour, user).  A micro-batch
+    emits the counters it changed; these are added to a table of readers,
+    from which only the hours they belong to are counted again.
     """
     spark = lines.sparkSession
-    snapshots = BatchSnapshots(spark, output_root)
+    readers = ChangelogTable(spark, f"{output_root}/readers", keys=[*HOUR, "user_id"], compact_every=compact_every)
+    hours = ChangelogTable(spark, f"{output_root}/hours", keys=HOUR, compact_every=compact_every)
     keyed = _timed_complete(lines).select("wiki_id", logs.utc_hour_start("timestamp").alias("window_start"), "user_id")
-    counters = keyed.groupBy("wiki_id", "window_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counters = keyed.groupBy(*HOUR, "user_id").agg(F.count(F.lit(1)).alias("views"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.groupBy("wiki_id", "window_start").agg(
-            F.sum("n").cast("bigint").alias("views"), F.count(F.lit(1)).alias("users")
+        readers.write(batch_id, batch)
+        touched = readers.changes(batch_id).select(*HOUR).distinct()
+        hourly = readers.read(READER_SCHEMA).join(touched, HOUR, "left_semi").groupBy(*HOUR).agg(
+            F.sum("views").alias("views"), F.count(F.lit(1)).alias("users")
         )
-        snapshots.write(batch_id, {"hourly": hourly})
+        hours.write(batch_id, hourly)
 
-    writer = counters.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
 def read_wiki_hourly_views(spark: SparkSession, output_root: str) -> DataFrame:
-    return BatchSnapshots(spark, output_root).read("hourly", schema=HOURLY_SCHEMA)
+    """The current counts of a :func:`start_wiki_hourly_views` job."""
+    return ChangelogTable(spark, f"{output_root}/hours", keys=HOUR).read(HOURLY_SCHEMA)
 
 
 def start_watermarked_hourly_views(
@@ -198,70 +196,14 @@ def start_watermarked_hourly_views(
     return _trigger(writer, available_now).start()
 
 
-SESSION_STATE_SCHEMA = "sessions STRING"
-SESSION_OUTPUT_SCHEMA = (
-    "user_id STRING, session_no INT, session_start TIMESTAMP, session_end TIMESTAMP, views BIGINT, "
-    "first_article STRING, first_wiki STRING, last_article STRING, last_wiki STRING"
+BUCKET = ["user_id", "time_bucket"]
+BUCKET_SCHEMA = (
+    "user_id STRING, time_bucket BIGINT, views BIGINT, "
+    "first STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>, "
+    "last STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>"
 )
 
 
-def session_state_functions(gap_seconds: int = SESSION_GAP_SECONDS):
-    """The per-user session merge and the state update built on it, as ``(merge, update)``.
-
-    A session is ``[start, end, views, first, last]`` with times in epoch
-    seconds and ``first``/``last`` as ``[seconds, article, wiki]``.  A view
-    joins every session it lies within ``gap_seconds`` of, so one late view
-    can extend a session or join two; ends combine by the view order.
-
-    Everything is defined inside this function, so Spark ships it to the
-    Python workers by value and they need only json and pandas.
-    """
-    import json as _json
-
-    import pandas as _pd
-
-    def merge(sessions: list, views) -> list:
-        items = [list(s) for s in sessions]
-        for t, a, w in zip(views["t"].tolist(), views["article_id"].tolist(), views["wiki_id"].tolist()):
-            end = [int(t), a, w]
-            items.append([int(t), int(t), 1, end, end])
-        items.sort(key=lambda s: (s[0], s[1]))
-        merged: list = []
-        for s in items:
-            if merged and s[0] - merged[-1][1] <= gap_seconds:
-                m = merged[-1]
-                m[1] = max(m[1], s[1])
-                m[2] += s[2]
-                m[3] = min(m[3], s[3])
-                m[4] = max(m[4], s[4])
-            else:
-                merged.append(s)
-        return merged
-
-    def rows(user: str, sessions: list):
-        return _pd.DataFrame({
-            "user_id": [user] * len(sessions),
-            "session_no": list(range(1, len(sessions) + 1)),
-            "session_start": _pd.to_datetime([s[0] for s in sessions], unit="s", utc=True),
-            "session_end": _pd.to_datetime([s[1] for s in sessions], unit="s", utc=True),
-            "views": [s[2] for s in sessions],
-            "first_article": [s[3][1] for s in sessions],
-            "first_wiki": [s[3][2] for s in sessions],
-            "last_article": [s[4][1] for s in sessions],
-            "last_wiki": [s[4][2] for s in sessions],
-        })
-
-    def update(key, batches, state):
-        (user,) = key
-        sessions = _json.loads(state.get[0]) if state.exists else []
-        for pdf in batches:
-            sessions = merge(sessions, pdf)
-        state.update((_json.dumps(sessions),))
-        yield rows(user, sessions)
-
-    return merge, update
-
-
 def start_user_sessions(
     lines: DataFrame,
     output_root: str,
@@ -272,30 +214,22 @@ def start_user_sessions(
 ) -> StreamingQuery:
     """Sessionize each user's timed views as they arrive, late views included.
 
-    Per-user state (the user's sessions, as compact summaries) lives in
-    Spark's state store via ``applyInPandasWithState``; each micro-batch
-    emits the full, renumbered sessions of the users it touched, and the
-    sink appends them to a change table in which a batch replaces all
-    sessions of the users it wrote.
+    The state store keeps one summary per user and time bucket, as
+    :func:`~wikiroute.operators.sessions.view_buckets` defines them, so a
+    very active user's state is spread over many tasks.  A micro-batch
+    writes only the buckets it changed; :func:`read_user_sessions` numbers
+    the sessions from them.
     """
-    spark = lines.sparkSession
-    table = ChangelogTable(spark, output_root, key="user_id", compact_every=compact_every, rows_per_key="many")
-    views = _timed_complete(lines).select("user_id", F.unix_seconds("timestamp").alias("t"), "article_id", "wiki_id")
-
-    _, update = session_state_functions(gap_seconds)
-
-    updated = views.groupBy("user_id").applyInPandasWithState(
-        update, SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    table = ChangelogTable(lines.sparkSession, output_root, keys=BUCKET, compact_every=compact_every)
+    buckets = view_buckets(_timed_complete(lines), gap_seconds)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch_id, batch)
 
-    writer = updated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = buckets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
-def read_user_sessions(spark: SparkSession, output_root: str) -> DataFrame:
-    """The current sessions of a :func:`start_user_sessions` job."""
-    table = ChangelogTable(spark, output_root, key="user_id", rows_per_key="many")
-    return table.read(SESSION_OUTPUT_SCHEMA).select(*[f.split()[0] for f in SESSION_OUTPUT_SCHEMA.split(", ")])
+def read_user_sessions(spark: SparkSession, output_root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The current sessions of a :func:`start_user_sessions` job with the same gap."""
+    return sessions_of_buckets(ChangelogTable(spark, output_root, keys=BUCKET).read(BUCKET_SCHEMA), gap_seconds)
