@@ -7,6 +7,7 @@ task spends its time in numpy loops rather than in Python ones.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,14 @@ _ODD_2 = np.uint64(0xBF58476D1CE4E5B9)
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, which Arrow and the C library otherwise keep while a worker waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(table: pa.RecordBatch | pa.Table, text: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
     """Cut a batch into row ranges of about ``max_bytes`` of text, each with its text; a longer text gets its own."""
     if not len(text):
@@ -35,6 +44,7 @@ def slices(table: pa.RecordBatch | pa.Table, text: pa.Array, max_bytes: int = SL
         stop = max(start + 1, int(np.searchsorted(size, before + max_bytes, side="right")))
         yield table.slice(start, stop - start), text.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:

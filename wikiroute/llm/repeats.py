@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wikiroute.llm.arrays import Words, mixed, ranges, rolling_hash, rolling_min, slices
+from wikiroute.llm.arrays import Words, mixed, ranges, release_memory, rolling_hash, rolling_min, slices
 from wikiroute.sources.tables import read_table, run_dir
 
 PHRASE = 4
@@ -191,6 +191,7 @@ def _window_hashes(window: int, buckets: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket[edges]), pa.array([pack.as_py()] * len(edges)), pa.array(parts, pa.binary())], ["bucket", "pack", "hashes"]
                 )
+            release_memory()
 
     return run
 
@@ -221,6 +222,7 @@ def _remove(window: int, schema: pa.Schema):
                     removed.append(int(b - a - keep[a:b].sum()))
                     texts.append(b" ".join(compress(text.encode().split(), keep[a:b].tolist())).decode() if removed[-1] else text)
                 yield pa.RecordBatch.from_arrays([document, pa.array(texts, pa.string()), n_words, pa.array(removed, pa.int64())], names=schema.names)
+            release_memory()
 
     return run
 
