@@ -8,12 +8,13 @@ task spends its time in numpy loops rather than in Python ones.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 # 0 for white space, 1 for all else: a word is a longest run of one class above 0.
 SPACED = np.ones(256, dtype=np.uint8)
@@ -24,6 +25,25 @@ _ODD_2 = np.uint64(0xBF58476D1CE4E5B9)
 
 SLICE_BYTES = 4 << 20
 
+# What this worker keeps between tasks, by stage and key.
+_kept: dict[tuple, object] = {}
+
+
+def _forget_other_stages() -> int | None:
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    for key in [k for k in _kept if k[0] != stage]:
+        del _kept[key]
+    return stage
+
+
+def kept_for_stage(key: Hashable, build: Callable[[], object]) -> object:
+    """The result of ``build``, which this worker keeps for its later tasks of the same stage and then forgets."""
+    key = (_forget_other_stages(), key)
+    if key not in _kept:
+        _kept[key] = build()
+    return _kept[key]
+
 
 def release_memory() -> None:
     """Return freed memory to the system, which Arrow and the C library otherwise keep while a worker waits for its next task."""
@@ -37,6 +57,7 @@ def slices(table: pa.RecordBatch | pa.Table, text: pa.Array, max_bytes: int = SL
     """Cut a batch into row ranges of about ``max_bytes`` of text, each with its text; a longer text gets its own."""
     if not len(text):
         return
+    _forget_other_stages()
     size = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(text):

@@ -13,7 +13,6 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wikiroute.llm.arrays import ranges, slices
+from wikiroute.llm.arrays import kept_for_stage, ranges, slices
 from wikiroute.sources.tables import read_table
 
 # How the published vocabularies of this kind split a text before merging.
@@ -102,11 +101,6 @@ def _is_text(token: bytes) -> bool:
         return False
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokens: tuple[bytes, ...], pattern: str) -> Encoder:
-    return Encoder(tokens, pattern)
-
-
 def _lists(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(flat))
 
@@ -124,7 +118,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], text_column: str = "text"
     names, vocabulary = to_arrow_schema(result).names, tuple(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary, pattern)
+        encoder = kept_for_stage((vocabulary, pattern), lambda: Encoder(vocabulary, pattern))
         for batch in batches:
             for part, text in slices(batch, batch["text"]):
                 ids = encoder.encode([t or "" for t in text.to_pylist()])

@@ -28,6 +28,8 @@ from wikiroute.sources.tables import read_table
 
 BITS = 64
 HASH_SEED = 42
+# Shingles that are hashed at a time.
+SHINGLE_BLOCK = 1 << 16
 # Work of one probe row (shuffled and sorted) in units of one compared pair.
 PROBE_COST = 200.0
 
@@ -41,29 +43,31 @@ def fingerprints(text: pa.Array, shingle: int) -> np.ndarray:
     """The fingerprint of every text of a column, as unsigned 64-bit values; 0 for a text without words."""
     words = Words.of(text)
     count = np.diff(words.first)
-    # All words of the column, lower-cased and joined by single spaces.
-    size = words.stop - words.start
-    start = np.r_[0, np.cumsum(size + 1)]
-    joined = np.append(_LOWER[words.data], np.uint8(0))[ranges(words.start, size + 1)]
-    joined[start[1:] - 1] = ord(" ")
-    joined = joined.tobytes()
+    lowered = np.append(_LOWER[words.data], np.uint8(0))
     shingles = np.where(count > 0, np.maximum(1, count - shingle + 1), 0)
     edges = np.r_[0, np.cumsum(shingles)]
-    row = np.repeat(np.arange(len(count)), shingles)
-    first = np.arange(edges[-1]) - edges[row] + words.first[row]
-    last = first + np.minimum(shingle, count[row])
-    digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(joined[a:b], HASH_SEED) for a, b in zip(start[first].tolist(), (start[last] - 1).tolist())])
-    hashes = np.frombuffer(hashes, ">u8").astype("<u8").view(np.uint8).reshape(-1, 8)
-    # Count each bit in byte-wide counters over runs of at most 255 shingles, then over documents.
-    runs = np.unique(np.concatenate([edges[:-1][shingles > 0], *[edges[r] + np.arange(0, shingles[r], 255) for r in np.flatnonzero(shingles > 255)]]))
-    out = np.zeros(len(count), np.uint64)
-    if len(runs):
+    ones = np.zeros((len(count), BITS), np.int64)
+    for low in range(0, edges[-1], SHINGLE_BLOCK):
+        at = np.arange(low, min(low + SHINGLE_BLOCK, edges[-1]))
+        row = np.searchsorted(edges, at, side="right") - 1
+        first = at - edges[row] + words.first[row]
+        last = first + np.minimum(shingle, count[row])
+        # The words of these shingles, joined by single spaces.
+        held = slice(first[0], last[-1])
+        size = words.stop[held] - words.start[held] + 1
+        start = np.r_[0, np.cumsum(size)]
+        joined = lowered[ranges(words.start[held], size)]
+        joined[start[1:] - 1] = ord(" ")
+        joined = joined.tobytes()
+        places = zip(start[first - first[0]].tolist(), (start[last - first[0]] - 1).tolist())
+        hashes = b"".join([xxhash.xxh64_digest(joined[a:b], HASH_SEED) for a, b in places])
+        hashes = np.frombuffer(hashes, ">u8").astype("<u8").view(np.uint8).reshape(-1, 8)
+        # Count each bit in byte-wide counters over runs of at most 255 shingles, then over documents.
+        new = np.r_[0, np.flatnonzero(np.diff(row)) + 1]
+        runs = np.union1d(new, np.arange(0, len(at), 255))
         counts = np.add.reduceat(_SPREAD[hashes], runs, axis=0).view(np.uint8).reshape(-1, BITS)
-        full = np.flatnonzero(shingles)
-        counts = np.add.reduceat(counts, np.searchsorted(runs, edges[full]), axis=0, dtype=np.int64)
-        out[full] = np.packbits(2 * counts > shingles[full][:, None], axis=1, bitorder="little").view("<u8")[:, 0]
-    return out
+        ones[row[new]] += np.add.reduceat(counts, np.searchsorted(runs, new), axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > shingles[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def _fingerprint(shingle: int):

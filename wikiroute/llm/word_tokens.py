@@ -10,12 +10,11 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from wikiroute.llm.arrays import Words, ranges
+from wikiroute.llm.arrays import Words, kept_for_stage, ranges
 
 # Words that a worker remembers; the first ones it meets are mostly the common ones.
 REMEMBERED = 1_500_000
@@ -59,11 +58,6 @@ class KnownWords:
         return start, size, ids
 
 
-@lru_cache(maxsize=1)
-def _known(definition: str) -> KnownWords:
-    return KnownWords(definition)
-
-
 def encode_words(text: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts of a column in a row, and the offsets of each text's ids.
 
@@ -78,6 +72,6 @@ def encode_words(text: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarra
     def spell(some: np.ndarray) -> list[str]:
         return [data[a:b].decode() for a, b in zip(words.start[sample[some]].tolist(), words.stop[sample[some]].tolist())]
 
-    start, size, known = _known(definition).look_up(values, spell)
+    start, size, known = kept_for_stage(definition, lambda: KnownWords(definition)).look_up(values, spell)
     lengths = size[which]
     return known[ranges(start[which], lengths)], np.r_[0, np.cumsum(lengths)][words.first]
