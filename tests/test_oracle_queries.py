@@ -4,6 +4,7 @@ import pytest
 
 from comparison import diff, duck_rows, duckdb_over, spark_rows
 from wikiroute.plans import (
+    audience_queries as aq,
     log_queries as lq,
     report_queries as rq,
     series_queries as sq,
@@ -77,6 +78,12 @@ CASES = [
     (st.lapsed_state_users, st.LAPSED_STATE_USERS_SQL),
     (tj.events_table_write, tj.EVENTS_TABLE_WRITE_SQL),
     (tj.log_compaction, tj.LOG_COMPACTION_SQL),
+    (ss.peak_concurrent_sessions, ss.PEAK_CONCURRENT_SESSIONS_SQL),
+    (sq.series_at_views, sq.SERIES_AT_VIEWS_SQL),
+    (aq.wiki_audience_overlap, aq.WIKI_AUDIENCE_OVERLAP_SQL),
+    (aq.reader_return_curve, aq.READER_RETURN_CURVE_SQL),
+    (aq.public_view_counts, aq.PUBLIC_VIEW_COUNTS_SQL),
+    (aq.daily_report_settling, aq.DAILY_REPORT_SETTLING_SQL),
 ]
 
 

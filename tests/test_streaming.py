@@ -143,3 +143,22 @@ def test_watermark_drops_lines_for_finalized_windows(spark, scratch):
     jobs.start_watermarked_hourly_views(jobs.landing_stream(spark, source, 1), out, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted((r.window_start.hour, r.views) for r in jobs.read_file_sink(spark, out, ("window_start", "views")).collect())
     assert got == [(10, 1), (11, 1), (15, 2)]
+
+
+def test_redelivered_lines_pass_once_across_restarts(spark, data_root, scratch):
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "table", "ckpt"))
+    log = spark.read.parquet(f"{data_root}/odd/view_log.parquet").select("raw", "log_file", "line_no")
+    files = sorted(r.log_file for r in log.select("log_file").distinct().collect())
+    third = -(-len(files) // 3)
+    for start in range(0, len(files), third):
+        part = log.where(log.log_file.isin(files[start: start + third]))
+        part.coalesce(1).write.mode("append").parquet(source)
+        jobs.start_redelivery_removal(jobs.landing_stream(spark, source), out, ckpt).awaitTermination()
+        # The newest file is sent once more, and the job started again.
+        part.where(part.log_file == files[start: start + third][-1]).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_redelivery_removal(jobs.landing_stream(spark, source), out, ckpt)
+        query.awaitTermination()
+    found = jobs.read_file_sink(spark, out, ("raw", "log_file", "line_no"))
+    assert normalized(found.collect()) == normalized(ev.redelivery_dedup(log).collect())
+    # Lines of files long past are forgotten.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 0.05 * log.count()

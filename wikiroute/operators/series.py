@@ -10,10 +10,13 @@ split by adaptive execution when one user is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiroute.operators.ordered import ordered_scan, value_bucket
+from wikiroute.operators.profiles import instant
 
 # Width of the time buckets (seconds) an ordered scan splits a user's rows into.
 SERIES_BUCKET_SECONDS = 3600
@@ -84,3 +87,31 @@ def series_value_deltas(series: DataFrame, user: str = "user", bucket_seconds: i
         F.col("prev_value").alias("prev_value"),
         (F.col("value") - F.col("prev_value")).alias("delta"),
     )
+
+
+def series_at_views(timed_views: DataFrame, series: DataFrame, start: dt.datetime, user: str = "user", bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
+    """Every view with the value and time of its user's latest series row at that moment, NULL where there is none.
+
+    Series times count seconds from ``start``.  Of rows at one time, the one
+    of greatest value counts, and a NULL value is taken as it is.  A user's
+    views and series rows meet per time bucket; what earlier buckets leave
+    behind is one row for each bucket, so that a very active user's views are
+    spread over many tasks.
+    """
+    second = F.unix_seconds("timestamp") - F.unix_seconds(instant(start))
+    point = F.struct(F.col("time").alias("time"), F.col("value").alias("value"))
+    views = timed_views.select("user_id", second.alias("second"), F.struct("timestamp", "article_id", "wiki_id").alias("view"))
+    known = series.where(F.col(user).isNotNull() & F.col("time").isNotNull())
+    points = known.select(F.col(user).alias("user_id"), F.col("time").cast("long").alias("second"), point.alias("point")).distinct()
+    key = ["user_id", "bucket"]
+    rows = views.unionByName(points, allowMissingColumns=True).withColumn("bucket", value_bucket(F.col("second"), bucket_seconds)).repartition(*key)
+
+    # Series rows order by time and value, so the latest one is the greatest; at equal times they come before views.
+    so_far = Window.partitionBy(*key).orderBy("second", F.col("view").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.withColumn("latest", F.max("point").over(so_far)).where("view is not null")
+    before = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*key).agg(F.max("point").alias("last")).withColumn("carried", F.max("last").over(before)).where("carried is not null")
+    latest = F.coalesce("latest", "carried")
+    return inside.join(ends.select(*key, "carried"), key, "left").select(
+        "user_id", "view.*", latest["value"].alias("series_value"), latest["time"].alias("series_time")
+    )

@@ -85,6 +85,26 @@ def session_edge_report(sessions: DataFrame, min_views: int = 2) -> DataFrame:
     )
 
 
+def peak_open_sessions(sessions: DataFrame) -> DataFrame:
+    """For each UTC hour with an open session, the most sessions open at one second, and the first such second.
+
+    A session is open from its start to its end, both included.  It is cut
+    at full hours, and every hour is swept by itself over the seconds at
+    which its count changes: 3,600 rows at most, however many sessions.
+    """
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    cut = sessions.select(start.alias("start"), end.alias("end"), F.explode(F.sequence(F.floor(start / 3600), F.floor(end / 3600))).alias("hour"))
+    opened = F.struct(F.greatest("start", F.col("hour") * 3600).alias("at"), F.lit(1).alias("change"))
+    closed = F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))
+    changes = cut.select("hour", F.inline(F.array(opened, closed))).where(F.col("at") < (F.col("hour") + 1) * 3600)
+    seconds = changes.groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    count = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = seconds.select("hour", F.struct(count.alias("open"), (-F.col("at")).alias("before")).alias("moment")).groupBy("hour").agg(F.max("moment").alias("peak"))
+    return peaks.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), F.col("peak.open").alias("peak_sessions"), F.timestamp_seconds(-F.col("peak.before")).alias("peak_at")
+    )
+
+
 def view_steps(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Consecutive pairs of views in one session: user, from and to (wiki, article)."""
     return consecutive_views(timed_views).where(_gap() <= gap_seconds).select(

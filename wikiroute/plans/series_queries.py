@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiroute.operators import series as sr
+from wikiroute.plans.log_queries import PARSED_LOG_CTE, timed_complete
 from wikiroute.sources.csv import read_csv_folder, write_csv_folder
 from wikiroute.sources.tables import USER_SERIES, read_table, run_dir
 
+# What the times of the series count from: the start of the log's week.
+SERIES_START = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
 
 def user_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, USER_SERIES)
@@ -87,3 +93,17 @@ def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None, p
 
 
 CSV_SINK_SQL = """SELECT "user", value, "time" FROM user_series"""
+
+
+def series_at_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timed complete view with the latest value of its user's series at that moment."""
+    return sr.series_at_views(timed_complete(spark, tables_dir), user_series(spark, tables_dir), SERIES_START)
+
+
+SERIES_AT_VIEWS_SQL = (
+    "WITH" + PARSED_LOG_CTE
+    + """, points AS (SELECT "user", "time", max(value) AS value FROM user_series WHERE "time" IS NOT NULL GROUP BY 1, 2),
+views AS (SELECT *, epoch("timestamp") - epoch(TIMESTAMPTZ '2024-05-01 00:00:00+00') AS second FROM timed_complete)
+SELECT user_id, "timestamp", article_id, wiki_id, p.value AS series_value, p."time" AS series_time
+FROM views v ASOF LEFT JOIN points p ON v.user_id = p."user" AND v.second >= p."time\""""
+)

@@ -84,6 +84,11 @@ class VersionedTable:
         published = [n for n, done in self._versions() if done]
         return published[-1] if published else None
 
+    def superseded(self) -> list[str]:
+        """Folders of all versions but the current one."""
+        current = self.current_version()
+        return [self._folder(n) for n, _ in self._versions() if n != current]
+
     def read(self, part: str = "data", schema: str | None = None) -> DataFrame | None:
         """Part ``part`` of the newest published version; None before the first write.
 

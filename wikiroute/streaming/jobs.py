@@ -61,6 +61,28 @@ def start_events_ingest(lines: DataFrame, table_path: str, checkpoint: str, avai
     return _trigger(writer, available_now).start()
 
 
+def start_redelivery_removal(
+    lines: DataFrame, table_path: str, checkpoint: str, remember: str = "1 hour", available_now: bool = True
+) -> StreamingQuery:
+    """Append each delivered line once, however often it is sent again.
+
+    Copies agree in file and line number.  Files carry the hour they arrived
+    in their path, and they come in that order.  This arrival hour is the
+    stream's event time: once it has moved on by ``remember``, the line
+    numbers of earlier files are forgotten, so the job's state holds the
+    newest files only, however long the log.  ``remember`` must cover how far
+    files may come out of order.  A path without an arrival hour stops the
+    job, as its lines could not be told from late ones.
+    """
+    arrived = F.coalesce(logs.arrival_hour("log_file"), F.raise_error(F.concat(F.lit("no arrival hour in path "), "log_file")).cast("timestamp"))
+    once = (
+        lines.withColumn("arrived", arrived).withWatermark("arrived", remember)
+        .dropDuplicatesWithinWatermark(["log_file", "line_no"]).select("raw", "log_file", "line_no")
+    )
+    writer = once.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).start()
+
+
 def start_quarantine(
     lines: DataFrame, quarantine_path: str, events_path: str, checkpoint_root: str, available_now: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
