@@ -43,3 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/wikiroute/{job}/{uuid.uuid4().hex}"
+
+
+def stored(data: DataFrame, job: str) -> DataFrame:
+    """``data`` written to a new folder of ``job`` and read back.
+
+    For jobs that go on from their own results many times: unlike a
+    checkpoint, a table does not carry the size estimates of all that led to
+    it, which joins multiply from round to round.
+    """
+    folder = run_dir(data.sparkSession, job)
+    data.write.parquet(folder)
+    return data.sparkSession.read.schema(data.schema).parquet(folder)
