@@ -1,5 +1,9 @@
 """Held-out accuracy of the severity model, and the resampling draw."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -33,11 +37,40 @@ def test_resampling_prefers_the_target(spark, data_root):
     assert share[1] > 0.9 and share[0] < 0.5
 
 
+def test_weights_equal_plain_ones(spark):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices("abcdefgh" if i % 4 else "abcxyz", k=rng.randint(0, 60))) for i in range(300)} | {300: "a b " * 40_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = resampling.resample(docs, spark.createDataFrame([(i,) for i in range(0, 300, 4)], "id long"), 0.3).collect()
+
+    def ngrams(text):
+        words = text.split()
+        return words + list(zip(words, words[1:]))
+
+    every, target = Counter(), Counter()
+    for i, text in texts.items():
+        every.update(ngrams(text))
+        target.update(ngrams(text) if i % 4 == 0 and i < 300 else [])
+    sizes = [sum(c.values()) + resampling.BUCKETS for c in (every, target)]
+    for row in found:
+        grams = ngrams(texts[row.id])
+        weight = sum(math.log((target[g] + 1) / sizes[1] * sizes[0] / (every[g] + 1)) for g in grams)
+        assert row.log_weight is None if not grams else math.isclose(row.log_weight, weight, rel_tol=1e-6, abs_tol=1e-6)
+    # The draw takes the greatest sums of weight and noise.
+    noise = {r.id: r.g for r in docs.select(F.col("doc_id").alias("id"), resampling._gumbel(F.xxhash64("doc_id", F.lit(0))).alias("g")).collect()}
+    drawn = sorted((r for r in found if r.log_weight is not None), key=lambda r: -r.log_weight - noise[r.id])
+    count = sum(r.selected for r in found)
+    assert count == round(0.3 * len(drawn)) and all(r.selected for r in drawn[:count])
+
+
 def test_draw_is_exact(spark):
-    rows = [(i, "a b c" if i % 3 else None, None) for i in range(1000)] + [(None, "", None)]
+    rows = [(i, "a b c" if i % 5 else None, None) for i in range(1000)] + [(None, "", None), (1, " \n", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target string")
     found = resampling.resample(docs, spark.createDataFrame([(1,)], "id long"), 0.25).collect()
-    assert len(found) == 1001 and sum(r.selected for r in found) == 250
+    assert len(found) == 1002 and sum(r.selected for r in found) == 200
+    # Texts without words are never drawn, even where all others are.
+    every = resampling.resample(docs, spark.createDataFrame([(1,)], "id long"), 1.0).collect()
+    assert sum(r.selected for r in every) == 800 and not any(r.selected for r in every if r.log_weight is None)
     assert resampling.resample(docs.where("false"), spark.createDataFrame([], "id long"), 0.5).collect() == []
     values = spark.createDataFrame([(float(v),) for v in [5, 1, 1, 9, 9, 9, -3, 0.5]], "v double")
     assert [resampling.kth_largest(values, "v", k) for k in range(1, 9)] == [9, 9, 9, 5, 1, 1, 0.5, -3]

@@ -81,9 +81,11 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, id_column: st
 
     ``target_ids`` (column ``id``) must be small enough to send to every task.
     Returns ``id``, ``log_weight`` and ``selected`` for each row.  The draw
-    depends on ids and ``seed`` alone and can be repeated.  A text without
-    words, null ones included, has log weight 0.  Repeated rows share their
-    fate, and rows that tie at the cut are all selected.
+    depends on ids and ``seed`` alone and can be repeated.  The share is one
+    of all texts with words; a text without any, null ones included, reads
+    like nothing: its weight is null and it is never selected.  Texts of any
+    length are weighed whole.  Repeated rows share their fate, and rows that
+    tie at the cut are all selected.
     """
     ratios = log_ratios(docs, target_ids, id_column, text_column)
 
@@ -91,13 +93,15 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, id_column: st
         for batch in batches:
             for part, text in slices(batch, batch["text"]):
                 row, bucket = ngrams(text)
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.bincount(row, ratios[bucket], minlength=len(text)).astype(float))], ["id", "log_weight"])
+                weight = np.bincount(row, ratios[bucket], minlength=len(text)).astype(float)
+                wordless = np.bincount(row, minlength=len(text)) == 0
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(weight, mask=wordless)], ["id", "log_weight"])
 
     weights = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(run, "id long, log_weight double")
     weights = written(weights.withColumn("drawn", F.col("log_weight") + _gumbel(F.xxhash64("id", F.lit(seed)))), "importance_weights")
-    count = round(share * weights.count())
+    count = round(share * weights.where("drawn is not null").count())
     cut = kth_largest(weights, "drawn", count) if count else None
-    return weights.select("id", "log_weight", (F.col("drawn") >= cut if cut is not None else F.lit(False)).alias("selected"))
+    return weights.select("id", "log_weight", F.coalesce(F.col("drawn") >= F.lit(cut), F.lit(False)).alias("selected"))
 
 
 def _gumbel(hashed: Column) -> Column:
