@@ -4,7 +4,7 @@ Every node starts as a community of its own and moves to the neighbouring one
 where it gains most modularity.  All nodes are looked at together, but only
 half of them, drawn anew each round, may move, or else two neighbours could
 change places for ever.  When the moves are over, communities become the
-nodes of a smaller graph, and the same begins again until nothing joins.
+nodes of a smaller graph, and the same begins again until few join.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from wikiroute.sources.tables import stored
 
 JOB = "communities"
 ROUNDS = 6
+# Communities go on joining while their number falls by this share at least.
+WORTHWHILE = 0.1
 
 
 def _moved(edges: DataFrame, nodes: DataFrame, total: float, number: int) -> DataFrame:
@@ -61,7 +63,7 @@ def communities(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             found = stored(found.join(larger, "community").select("node", F.col("larger").alias("community")), JOB)
         # The weight inside a community stays part of its degree.
         state = state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
-        if state.count() == before:
+        if state.count() >= (1 - WORTHWHILE) * before:
             return found
         ends = [joined.select(F.col("node").alias(c), F.col("community").alias(f"{c}_in")) for c in ("a", "b")]
         edges = edges.join(ends[0], "a").join(ends[1], "b").where("a_in <> b_in").groupBy(F.col("a_in").alias("a"), F.col("b_in").alias("b")).agg(F.sum("weight").alias("weight"))
