@@ -99,4 +99,4 @@ def test_report_plan_has_two_exchanges_and_no_python(spark, data_root):
     assert "Python" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Exchange rangepartitioning") == 1
-    assert "ReadSchema: struct<raw:string>" in plan or "raw" in plan
+    assert "ReadSchema: struct<raw:string>" in plan

@@ -95,22 +95,6 @@ def redelivery_dedup(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["log_file", "line_no"])
 
 
-# Reasons a line cannot give a complete, timed view, in the order they are checked.
-QUARANTINE_REASONS = ("fields", "time", "article", "wiki")
-
-
-def quarantine_reason(raw: str = "raw") -> Column:
-    """First failing check of a line, or NULL when it gives a complete, timed view."""
-    tokens = logs.tokenize(raw)
-    request = logs.field(tokens, logs.REQUEST_FIELD)
-    return (
-        F.when(F.size(tokens) < 5, F.lit("fields"))
-        .when(logs.event_time(tokens).isNull(), F.lit("time"))
-        .when(logs.request_param(logs.ARTICLE_KEY, request).isNull(), F.lit("article"))
-        .when(logs.request_param(logs.WIKI_KEY, request).isNull(), F.lit("wiki"))
-    )
-
-
 def parse_checked(lines: DataFrame, raw: str = "raw", keep: Sequence[str] = ("raw", "log_file", "line_no")) -> DataFrame:
     """The ``keep`` columns, the four event fields and ``reason``, parsing each line once.
 
@@ -150,12 +134,6 @@ def log_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def passing_events(lines: DataFrame, keep: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
-    """Parsed events of the lines that pass every quarantine check."""
-    events = parse_events(lines, keep=keep)
-    return events.where(F.col("timestamp").isNotNull() & is_complete())
-
-
 def with_event_date(events: DataFrame) -> DataFrame:
     """``events`` with ``event_date``, the UTC date of ``timestamp`` (NULL when untimed)."""
     return events.withColumn("event_date", logs.utc_date("timestamp"))

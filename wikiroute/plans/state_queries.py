@@ -22,10 +22,13 @@ def profile_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_state_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the log's complete views into the state table, publish it as a new version, and return that.
 
-    Readers see the version before until the new one is whole.
+    The views are merged into the version last published in ``state_dir``, or
+    else into the table of ``tables_dir``.  Readers see the version before
+    until the new one is whole.
     """
     table = VersionedTable(spark, state_dir or run_dir(spark, "profile_state"))
-    table.write({"data": pr.merge_state(profile_state(spark, tables_dir), complete(spark, tables_dir), RUN_AT)})
+    state = table.read() or profile_state(spark, tables_dir)
+    table.write({"data": pr.merge_state(state, complete(spark, tables_dir), RUN_AT)})
     return table.read()
 
 
@@ -62,7 +65,7 @@ PROFILE_STATE_MERGE_SQL = "WITH" + PARSED_LOG_CTE + MERGED_STATE_CTE + "SELECT *
 
 def merged_visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visit report over each user's whole history: the state merged with the log."""
-    return pr.state_report(profile_state_merge(spark, tables_dir))
+    return pr.state_report(pr.merge_state(profile_state(spark, tables_dir), complete(spark, tables_dir), RUN_AT))
 
 
 MERGED_VISIT_REPORT_SQL = (
