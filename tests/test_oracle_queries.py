@@ -84,6 +84,7 @@ CASES = [
     (aq.reader_return_curve, aq.READER_RETURN_CURVE_SQL),
     (aq.public_view_counts, aq.PUBLIC_VIEW_COUNTS_SQL),
     (aq.daily_report_settling, aq.DAILY_REPORT_SETTLING_SQL),
+    (tq.edge_cache_hit_rates, tq.EDGE_CACHE_HIT_RATES_SQL),
 ]
 
 

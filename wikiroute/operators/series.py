@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikiroute.operators.ordered import ordered_scan, value_bucket
+from wikiroute.operators.ordered import NULL_BUCKET, ordered_scan, value_bucket
 from wikiroute.operators.profiles import instant
 
 # Width of the time buckets (seconds) an ordered scan splits a user's rows into.
@@ -72,13 +72,18 @@ def series_user_summary(series: DataFrame, user: str = "user") -> DataFrame:
 
 
 def series_value_deltas(series: DataFrame, user: str = "user", bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
-    """Rows of non-NULL users with their 1-based ``position``, the previous value and the change from it."""
+    """Rows of non-NULL users with their 1-based ``position``, the previous value and the change from it.
+
+    Rows without a time come first, ordered by value, so each of their
+    values is a bucket of its own, below those of all times.
+    """
     rows = series.where(F.col(user).isNotNull()).select(user, "time", "value")
+    untimed = F.coalesce(F.lit(NULL_BUCKET // 2) + F.col("value"), F.lit(NULL_BUCKET))
     scanned = ordered_scan(
         rows,
         keys=[user],
         order=["time", "value"],
-        bucket=value_bucket(F.col("time"), bucket_seconds),
+        bucket=F.when(F.col("time").isNull(), untimed).otherwise(value_bucket(F.col("time"), bucket_seconds)),
         carry=["value"],
         position="position",
     )

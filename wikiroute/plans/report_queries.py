@@ -104,11 +104,11 @@ SORTED_REPORT_SQL = (
 def exactly_once_visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visit report with re-delivered copies of a line counted once.
 
-    Copies are found among the parsed views, so only short fields and a
-    digest of each line are shuffled.
+    A line is known by its file and number.  Copies are found among the
+    parsed views, so only short fields are shuffled.
     """
-    views = ev.complete_events(ev.parse_events(view_log(spark, tables_dir), keep=("log_file", "line_no", "raw")))
-    return pr.visit_report(views.withColumn("raw", F.md5("raw")).distinct())
+    views = ev.complete_events(ev.parse_events(view_log(spark, tables_dir), keep=("log_file", "line_no")))
+    return pr.visit_report(views.distinct())
 
 
 EXACTLY_ONCE_VISIT_REPORT_SQL = (

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiroute.operators import traffic
-from wikiroute.plans.log_queries import PARSED_LOG_CTE, complete, timed_complete
+from wikiroute.operators import caching, traffic
+from wikiroute.operators import events as ev
+from wikiroute.plans.log_queries import PARSED_LOG_CTE, complete, timed_complete, view_log
 from wikiroute.sources.tables import WIKIS, read_table
 
 
@@ -159,3 +160,27 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_user_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of complete views per user."""
     return traffic.approx_user_view_quantiles(complete(spark, tables_dir))
+
+
+def edge_cache_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per edge host and cache size: the share of requests that a cache of the latest articles would have answered."""
+    views = ev.parse_events(view_log(spark, tables_dir), keep=("log_file", "line_no"))
+    return caching.edge_cache_hit_rates(ev.timed(ev.complete_events(views)))
+
+
+# DuckDB: a request is a hit if fewer different articles than the cache holds were requested since its article's last request.
+# Each of them is counted at its first request since then.
+EDGE_CACHE_HIT_RATES_SQL = (
+    "WITH" + PARSED_LOG_CTE
+    + r""", requests AS (
+  SELECT DISTINCT regexp_extract(log_file, 'edge-\d+') AS edge, log_file, line_no, "timestamp", wiki_id, article_id FROM timed_complete),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY edge ORDER BY "timestamp", log_file, line_no) AS i FROM requests),
+placed AS (SELECT edge, i, coalesce(lag(i) OVER (PARTITION BY edge, wiki_id, article_id ORDER BY i), 0) AS previous FROM numbered),
+repeated AS (
+  SELECT a.edge, a.i, count(b.i) AS others
+  FROM placed a LEFT JOIN placed b ON b.edge = a.edge AND b.i > a.previous AND b.i < a.i AND b.previous <= a.previous
+  WHERE a.previous > 0 GROUP BY 1, 2)
+SELECT edge, cache_size, count(*) AS requests, count(*) FILTER (others < cache_size) AS hits, hits / requests AS hit_rate
+FROM placed LEFT JOIN repeated USING (edge, i) CROSS JOIN (VALUES (100), (1000), (10000)) sizes(cache_size)
+WHERE edge <> '' GROUP BY 1, 2"""
+)
