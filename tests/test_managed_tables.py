@@ -3,7 +3,8 @@
 import os
 
 from comparison import normalized
-from wikiroute.plans.state_queries import profile_state_merge
+from wikiroute.plans.log_queries import view_log
+from wikiroute.plans.state_queries import profile_state, profile_state_merge
 from wikiroute.plans.table_jobs import read_events_table, write_events_table
 from wikiroute.sources.managed import ChangelogTable, VersionedTable
 from wikiroute.sources.tables import run_dir, shared_dir
@@ -26,6 +27,17 @@ def test_change_table_keeps_latest_row_per_key_across_replays_and_compaction(spa
     assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
 
 
+def test_change_table_kept_apart_reads_only_wanted_files(spark, scratch):
+    table = ChangelogTable(spark, os.path.join(scratch, "t"), keys=["k"], compact_every=2, partition_by=["k"])
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 3), (None, 5)], [], [("c", 4)]]):
+        table.write(batch, _df(spark, rows))
+    assert sorted(map(str, map(tuple, table.read("v INT, k STRING").collect()))) == ["('a', 2)", "('b', 3)", "('c', 4)", "(None, 5)"]
+    some = table.read(SCHEMA).where("k = 'a'")
+    assert [tuple(r) for r in some.collect()] == [("a", 2)]
+    scans = [line for line in some._jdf.queryExecution().toString().splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [isnotnull(k" in line for line in scans)
+
+
 def test_unpublished_version_is_invisible(spark, scratch):
     root = os.path.join(scratch, "v")
     table = VersionedTable(spark, root)
@@ -37,13 +49,18 @@ def test_unpublished_version_is_invisible(spark, scratch):
     assert table.write({"data": _df(spark, [("b", 2)])}) == 3
 
 
-def test_interrupted_state_merge_leaves_the_old_state(spark, data_root, scratch):
+def test_log_merged_in_parts_gives_the_state_of_one_merge_despite_an_interruption(spark, data_root, scratch):
     folder, root = f"{data_root}/sf0.001", os.path.join(scratch, "state")
-    first = normalized(profile_state_merge(spark, folder, root).collect())
+    for part in (0, 1):
+        view_log(spark, folder).where(f"line_no % 2 = {part}").write.parquet(os.path.join(scratch, str(part), "view_log.parquet"))
+        profile_state(spark, folder).write.parquet(os.path.join(scratch, str(part), "profile_state.parquet"))
+    first = normalized(profile_state_merge(spark, os.path.join(scratch, "0"), root).collect())
     # A write that died before its marker.
     _df(spark, [("x", 9)]).write.parquet(os.path.join(root, "v=00000002", "data"))
     assert normalized(VersionedTable(spark, root).read().collect()) == first
-    assert normalized(profile_state_merge(spark, folder, root).collect()) == first
+    both = normalized(profile_state_merge(spark, os.path.join(scratch, "1"), root).collect())
+    assert both != first
+    assert both == normalized(profile_state_merge(spark, folder).collect())
 
 
 def test_event_date_is_a_date_without_any_times(spark, scratch):

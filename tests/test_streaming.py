@@ -100,7 +100,7 @@ def test_late_view_joins_two_sessions_and_touches_one_bucket(spark, scratch):
         jobs.start_user_sessions(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt")).awaitTermination()
         found.append(sorted((r.user_id, r.session_no, r.views) for r in jobs.read_user_sessions(spark, out).collect()))
     assert found == [[("u", 1, 1), ("u", 2, 1), ("v", 1, 1)], [("u", 1, 3), ("v", 1, 1)]]
-    changes = ChangelogTable(spark, out, keys=jobs.BUCKET).changes(1)
+    changes = ChangelogTable(spark, out, keys=jobs.BUCKET).changes(1, jobs.BUCKET_SCHEMA)
     assert [(r.user_id, r.views) for r in changes.collect()] == [("u", 1)]
 
 
@@ -111,7 +111,7 @@ def test_hourly_batch_writes_only_touched_hours(spark, scratch):
         rows = [(f"s|w|<134>2024-05-01T{t}:00Z|{user}|/w?a=1&c=1", f"f{i}", n) for n, (t, user) in enumerate(views)]
         spark.createDataFrame(rows, jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         jobs.start_wiki_hourly_views(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt")).awaitTermination()
-    changes = ChangelogTable(spark, os.path.join(out, "hours"), keys=jobs.HOUR).changes(1)
+    changes = ChangelogTable(spark, os.path.join(out, "hours"), keys=jobs.HOUR).changes(1, jobs.HOURLY_SCHEMA)
     assert [(r.window_start.hour, r.views, r.users) for r in changes.collect()] == [(10, 3, 2)]
     got = sorted((r.window_start.hour, r.views, r.users) for r in jobs.read_wiki_hourly_views(spark, out).collect())
     assert got == [(10, 3, 2), (12, 1, 1)]

@@ -131,9 +131,10 @@ class BatchSnapshots:
         versions = [n for n, done in self._versions._versions() if done and (before is None or n < before)]
         if not versions:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(f"{self._versions._folder(versions[-1])}/{part}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self._versions._folder(versions[-1])}/{part}")
 
-    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+    def write(self, batch_id: int, parts: dict[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Write and publish the snapshot of batch ``batch_id``, replacing a half-written one."""
         folder = self._versions._folder(batch_id)
         fs, _, jvm = _fs(self.spark, folder)
@@ -141,7 +142,7 @@ class BatchSnapshots:
         if fs.exists(marker):
             return
         for name, frame in parts.items():
-            frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+            frame.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/{name}")
         fs.create(marker, True).close()
 
 
@@ -155,13 +156,17 @@ class ChangelogTable:
     after it are folded into a new snapshot.  Reading folds the newest
     snapshot with the published changes after it, keeping each key's row
     from the latest batch that wrote the key.
+
+    With ``partition_by``, some of the keys, files are kept apart by their
+    values: a filter on them after :meth:`read` leaves the other files unread.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.partition_by = list(partition_by)
         self._snapshots = BatchSnapshots(spark, f"{self.root}/snapshots")
 
     def _change_folder(self, batch_id: int) -> str:
@@ -187,9 +192,9 @@ class ChangelogTable:
         base_batch = versions[-1] if versions else -1
         parts = []
         if versions:
-            parts.append(self._snapshots.read("data", before=base_batch + 1).withColumn("_batch", F.lit(base_batch)))
+            parts.append(self._snapshots.read("data", before=base_batch + 1, schema=schema).withColumn("_batch", F.lit(base_batch)))
         for n, path in self._published_changes(base_batch, upto):
-            parts.append(self.spark.read.parquet(path).withColumn("_batch", F.lit(n)))
+            parts.append(self.spark.read.schema(schema).parquet(path).withColumn("_batch", F.lit(n)))
         if not parts:
             return self.spark.createDataFrame([], schema)
         rows = parts[0]
@@ -199,9 +204,9 @@ class ChangelogTable:
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
-    def changes(self, batch_id: int) -> DataFrame:
+    def changes(self, batch_id: int, schema: str) -> DataFrame:
         """The rows that batch ``batch_id`` wrote."""
-        return self.spark.read.parquet(self._change_folder(batch_id))
+        return self.spark.read.schema(schema).parquet(self._change_folder(batch_id))
 
     def write(self, batch_id: int, changes: DataFrame) -> None:
         """Publish the changed rows of batch ``batch_id``; compact on every ``compact_every``-th batch."""
@@ -209,11 +214,14 @@ class ChangelogTable:
         fs, _, jvm = _fs(self.spark, folder)
         marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMMIT_MARKER}")
         if not fs.exists(marker):
-            changes.write.mode("overwrite").parquet(folder)
+            changes.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
             fs.create(marker, True).close()
         if batch_id > 0 and batch_id % self.compact_every == 0:
             schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in changes.schema.fields)
-            self._snapshots.write(batch_id, {"data": self._fold(schema, upto=batch_id)})
+            table = self._fold(schema, upto=batch_id)
+            if self.partition_by:
+                table = table.hint("rebalance", *self.partition_by)
+            self._snapshots.write(batch_id, {"data": table}, self.partition_by)
 
     def read(self, schema: str) -> DataFrame:
         """The current table: each key's row from the latest batch that changed it."""

@@ -157,7 +157,7 @@ def read_visit_report(spark: SparkSession, output_root: str) -> DataFrame:
 
 HOUR = ["wiki_id", "window_start"]
 HOURLY_SCHEMA = "wiki_id STRING, window_start TIMESTAMP, views BIGINT, users BIGINT"
-READER_SCHEMA = "wiki_id STRING, window_start TIMESTAMP, user_id STRING, views BIGINT"
+READER_SCHEMA = "wiki_id STRING, window_start TIMESTAMP, user_id STRING, views BIGINT, event_date DATE"
 
 
 def start_wiki_hourly_views(
@@ -167,18 +167,21 @@ def start_wiki_hourly_views(
 
     The state store keeps one counter per (wiki, hour, user).  A micro-batch
     emits the counters it changed; these are added to a table of readers,
-    from which only the hours they belong to are counted again.
+    from which only the hours they belong to are counted again.  That table
+    is kept by date, and only the dates of these hours are read.
     """
     spark = lines.sparkSession
-    readers = ChangelogTable(spark, f"{output_root}/readers", keys=[*HOUR, "user_id"], compact_every=compact_every)
+    readers = ChangelogTable(spark, f"{output_root}/readers", keys=["event_date", *HOUR, "user_id"], compact_every=compact_every, partition_by=["event_date"])
     hours = ChangelogTable(spark, f"{output_root}/hours", keys=HOUR, compact_every=compact_every)
     keyed = _timed_complete(lines).select("wiki_id", logs.utc_hour_start("timestamp").alias("window_start"), "user_id")
     counters = keyed.groupBy(*HOUR, "user_id").agg(F.count(F.lit(1)).alias("views"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        readers.write(batch_id, batch)
-        touched = readers.changes(batch_id).select(*HOUR).distinct()
-        hourly = readers.read(READER_SCHEMA).join(touched, HOUR, "left_semi").groupBy(*HOUR).agg(
+        readers.write(batch_id, batch.withColumn("event_date", logs.utc_date("window_start")))
+        touched = readers.changes(batch_id, READER_SCHEMA).select("event_date", *HOUR).distinct()
+        dates = [row.event_date for row in touched.select("event_date").distinct().collect()]
+        near = readers.read(READER_SCHEMA).where(F.col("event_date").isin(dates))
+        hourly = near.join(touched.select(*HOUR), HOUR, "left_semi").groupBy(*HOUR).agg(
             F.sum("views").alias("views"), F.count(F.lit(1)).alias("users")
         )
         hours.write(batch_id, hourly)
