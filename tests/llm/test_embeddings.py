@@ -43,6 +43,17 @@ def test_equals_all_pairs(spark):
     assert {r.id: (r.n_links, r.component) for r in found} == expected
 
 
+def test_doubles_and_repeated_rows(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(2, 8))
+    a, b = a / np.linalg.norm(a), b - (a @ b) / (a @ a) * a
+    # Two vectors at the least cosine, but for a difference too small for single precision.
+    beside = [0.98 * (1 + side * 1e-10) * a + np.sqrt(1 - 0.98**2) * b / np.linalg.norm(b) for side in (1, -1)]
+    rows = [(1, a.tolist(), 1), (1, a.tolist(), 1), (2, beside[0].tolist(), 1), (3, beside[1].tolist(), 2), (4, a.tolist(), 2)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.id, r.n_links, r.component) for r in found) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4)]
+
+
 def test_large_bucket_and_empty_table(spark):
     rng = np.random.default_rng(1)
     rows = [(i, (np.eye(16)[0] + 0.001 * rng.normal(size=16)).tolist(), 1, None) for i in range(5000)]

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from wikiroute.llm.arrays import mixed
 from wikiroute.llm.groups import components, dealt, forest, whole_groups, written
@@ -57,15 +58,22 @@ def plan_tables(dims: int, functions: int, least: float) -> int:
     return max(1, ceil(log(MISS) / log(1 - chance))) if chance else 1
 
 
-def _members(dims: int, tables: int, functions: int):
-    """Each vector in its own bucket and those it visits, in every table, with all its hashes."""
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _members(dims: int, tables: int, functions: int, kind: type):
+    """Each vector in its own bucket and those it visits, in every table, with all its hashes.
+
+    Vectors travel as they came, in components of ``kind``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch["vector"], dims)
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-            hashes = np.stack([vertices(rows, t, functions) for t in range(tables)], axis=1)
-            carried = [batch["node"], batch["copies"], pa.array([x.tobytes() for x in rows], pa.binary()), pa.array([x.tobytes() for x in hashes], pa.binary())]
+            unit = _directions(rows)
+            hashes = np.stack([vertices(unit, t, functions) for t in range(tables)], axis=1)
+            carried = [batch["node"], batch["copies"], pa.array([x.tobytes() for x in rows.astype(kind)], pa.binary()), pa.array([x.tobytes() for x in hashes], pa.binary())]
             label = mixed(batch["label"].to_numpy().astype(np.int64).view(np.uint64))
             for t in range(tables):
                 for choice in product(range(hashes.shape[3]), repeat=functions):
@@ -74,13 +82,13 @@ def _members(dims: int, tables: int, functions: int):
                         bucket = mixed(bucket ^ hashes[:, t, k, probe].astype(np.uint64))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket.view(np.int64)), pa.array(np.full(len(rows), t)), pa.array(np.full(len(rows), not any(choice))), *carried],
-                        ["bucket", "table", "home", "node", "copies", "unit", "hashes"],
+                        ["bucket", "table", "home", "node", "copies", "vector", "hashes"],
                     )
 
     return run
 
 
-def _links(dims: int, tables: int, functions: int, least: float):
+def _links(dims: int, tables: int, functions: int, kind: type, least: float):
     """Verified links of each bucket: spanning forests (a, b), and the copies linked to each vector (a, links).
 
     A pair can meet in several buckets.  It counts in the first table where
@@ -103,7 +111,7 @@ def _links(dims: int, tables: int, functions: int, least: float):
         for group, edges in whole_groups(batches):
             node, copies, table, own = (group[c].to_numpy() for c in ("node", "copies", "table", "own"))
             home, crossing = group["home"].to_numpy(), group["low"].to_numpy() != group["high"].to_numpy()
-            unit = np.frombuffer(b"".join(group["unit"].to_pylist()), np.float64).reshape(-1, dims)
+            unit = _directions(np.frombuffer(b"".join(group["vector"].to_pylist()), kind).reshape(-1, dims).astype(np.float64))
             hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.int16).reshape(len(node), tables, functions, -1)
             links = np.zeros(len(node), np.int64)
             for start, stop in zip(edges[:-1], edges[1:]):
@@ -142,10 +150,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     dims, n = width(distinct, "vector"), distinct.count()
     functions = max(1, round(log(max(1, n) / BUCKET) / log(2 * dims))) if dims > 1 else 1
     tables = plan_tables(dims, functions, least)
+    kind = np.float32 if distinct.schema["vector"].dataType.elementType == FloatType() else np.float64
     members = distinct.select("node", "copies", "label", "vector").mapInArrow(
-        _members(dims, tables, functions), "bucket long, table long, home boolean, node long, copies long, unit binary, hashes binary"
+        _members(dims, tables, functions, kind), "bucket long, table long, home boolean, node long, copies long, vector binary, hashes binary"
     )
-    links = written(dealt(members, "node").mapInArrow(_links(dims, tables, functions, least), "a long, b long, links long"), "vector_links")
+    links = written(dealt(members, "node").mapInArrow(_links(dims, tables, functions, kind, least), "a long, b long, links long"), "vector_links")
     linked = links.where("links is not null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     known = distinct.select("node", "copies", "least").join(linked, "node", "left").join(components(links.where("links is null").select("a", "b")), "node", "left")
     known = known.withColumn("root", F.coalesce("component", "node")).drop("component")
