@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wikiroute.llm import neighbours
 from wikiroute.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -41,5 +42,13 @@ def test_equals_all_distances(spark, n, clustered):
         assert np.allclose([d for _, d in got[q]], [d for _, d in near], rtol=1e-12)
 
 
+def test_rows_shared_out_over_tasks(spark, monkeypatch):
+    for name, value in (("SHARE", 300), ("BLOCK", 50), ("QUERY_BLOCK", 20)):
+        monkeypatch.setattr(neighbours, name, value)
+    rows = [(i, p.tolist(), None) for i, p in enumerate(np.random.default_rng(2).normal(size=(1500, 16)))]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 25 == 0).orderBy("query", "rank").collect()
+    assert [(r.query, r.id) for r in found] == [(q, i) for q, near in sorted(all_distances(rows, 25).items()) for i, _ in near]
+
+
 def test_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []

@@ -28,6 +28,8 @@ CURVE_DIMS, CURVE_BITS = 7, 9
 WINDOW = 64
 BLOCK = 4096
 QUERY_BLOCK = 4096
+# Rows that one task holds against a part of the queries, about.
+SHARE = 1 << 20
 
 
 def _keys(rows: np.ndarray, curve: int, scale: float) -> np.ndarray:
@@ -168,11 +170,13 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, id_column: str = "vec_i
     queries = rows.where("asks").join(bound, F.col("id") == F.col("query"), "left")
     count = rows.where("asks").count()
     queries = queries.select(F.pmod(F.xxhash64("id"), F.lit(1 + count // QUERY_BLOCK)).alias("part"), F.struct("id", "vector", "asks", F.coalesce("bound", F.lit(float("inf"))).alias("bound")).alias("q"))
-    queries = queries.groupBy("part").agg(F.collect_list("q").alias("queries"))
+    # Each part of the queries is copied to so many tasks that none of them gets more than its share of the rows.
+    last_share = F.lit(rows.count() // SHARE).cast("long")
+    queries = queries.groupBy("part").agg(F.collect_list("q").alias("queries")).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), last_share)))
     blocks = placed.where("curve = 0").select("id", "key", "vector").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     blocks = blocks.mapInArrow(_blocks(dims), "ids binary, rows binary, centre binary, radius double")
-    blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // QUERY_BLOCK).cast("long"))))
-    checked = blocks.join(queries, "part").drop("part").mapInArrow(_against_blocks(dims, k), near.schema)
+    blocks = blocks.withColumn("share", F.pmod(F.xxhash64("ids"), last_share + 1)).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // QUERY_BLOCK).cast("long"))))
+    checked = blocks.join(queries, ["part", "share"]).drop("part", "share").mapInArrow(_against_blocks(dims, k), near.schema)
     return _nearest(near.unionByName(checked), k).select("query", "rank", "id", "distance")
 
 
