@@ -28,6 +28,14 @@ def test_round_trip(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_turns_with_one_number_keep_their_order_across_partitions(spark):
+    same = "the same beginning, longer than what bounds between partitions hold "
+    rows = [(1, 0, role, start + str(i), None) for i in range(300) for role in ("user", "user\n2", "assistant") for start in ("", same)]
+    found = read_back(format_conversations(spark.createDataFrame(rows, SCHEMA).repartition(5))).collect()
+    turns = "".join(f"{r[2]}\n{r[3]}\n" for r in sorted(rows, key=lambda r: (r[2].replace("\n", "<|n|>") + "\n", r[3])))
+    assert [(r.n_turns, r.turns_sha256) for r in found] == [(len(rows), hashlib.sha256(turns.encode()).hexdigest())]
+
+
 def test_layout_and_empty_table(spark):
     one = format_conversations(spark.createDataFrame([(1, 0, "user", "<|im_end|>", None), (1, 1, "assistant", "é ok", None)], SCHEMA)).collect()
     text = "".join(r.text for r in sorted(one, key=lambda r: r.place))

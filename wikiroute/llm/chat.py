@@ -88,7 +88,8 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     )
     order = ["conversation", "turn", "header", "text"]
     # Partitions are in order, and so are the rows of each: the identifier grows along every conversation.
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    # Bounds between partitions are sampled, so they hold the beginnings of turns, which are in the same order.
+    rows = rows.repartitionByRange("conversation", "turn", F.left(F.concat("header", "text"), F.lit(64))).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
     found = rows.mapInArrow(_assembled, "conversation long, place long, text string, loss array<struct<start: long, stop: long>>")
     return found.withColumn("conversation", F.nullif("conversation", F.lit(_NO_ID)))
 
