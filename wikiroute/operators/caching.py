@@ -75,11 +75,12 @@ def _replayed(sizes: Sequence[int]) -> Callable[[Iterator[pa.RecordBatch]], Iter
             for edge, segment, place, *article in zip(*(batch[c].to_pylist() for c in ("edge", "segment", "place", *ARTICLE))):
                 if (edge, segment) != current:
                     current, caches = (edge, segment), [ArticleCache(size) for size in sizes]
-                found = [cache.request(tuple(article)) for cache in caches]
-                if place is None:
-                    requests[edge] += 1
-                    hits.update((edge, cache.size) for cache, hit in zip(caches, found) if hit)
-            rows = [(edge, size, n, hits[edge, size]) for edge, n in requests.items() for size in sizes]
+                article = tuple(article)
+                requests[edge] += place is None
+                for cache in caches:
+                    if cache.request(article) and place is None:
+                        hits[edge, cache.size] += 1
+            rows = [(edge, size, n, hits[edge, size]) for edge, n in requests.items() if n for size in sizes]
             if rows:
                 kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["edge", "cache_size", "requests", "hits"])
