@@ -39,3 +39,12 @@ def test_crawler_joins_nothing(spark):
 
 def test_no_edges(spark):
     assert communities(spark.createDataFrame([(1, 1, 1.0)], "a long, b long, weight double")).collect() == []
+
+
+def test_rounds_leave_one_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wikiroute.sources.tables.shared_dir", lambda spark: str(tmp_path))
+    edges = spark.createDataFrame([(a, (a + step) % 12, 1.0) for a in range(12) for step in (1, 2)], "a long, b long, weight double")
+    assert len(communities(edges).collect()) == 12
+    results = [folder for folder in (tmp_path / "wikiroute" / "communities").iterdir() if not list(folder.glob("*.parquet"))]
+    assert len(results) == 3
+    assert all(len(list(folder.iterdir())) == 1 for folder in results)

@@ -20,6 +20,8 @@ from wikiroute.operators.ordered import time_bucket
 from wikiroute.operators.profiles import view_order
 
 SESSION_GAP_SECONDS = 30 * 60
+# Length of the time buckets in which steps within sessions are found, in session gaps.
+STEP_BUCKET_GAPS = 12
 
 
 def view_buckets(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -56,12 +58,14 @@ def user_sessions(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     return sessions_of_buckets(view_buckets(timed_views, gap_seconds), gap_seconds)
 
 
-def consecutive_views(timed_views: DataFrame, bucket_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def consecutive_views(timed_views: DataFrame, bucket_seconds: int = SESSION_GAP_SECONDS, longest_gap: int | None = None) -> DataFrame:
     """Each user's pairs of consecutive views, as structs ``previous`` and ``view`` in the view order.
 
     Pairs inside a time bucket come from the bucket's own ordering; pairs
     across buckets from each bucket's first and last view.  Both read the
-    same shuffled rows.
+    same shuffled rows.  With ``longest_gap`` seconds, shorter than a bucket,
+    pairs further apart may be missing, and only views that near a bucket's
+    bounds are looked at for pairs across buckets.
     """
     rows = timed_views.select(
         "user_id", view_order().alias("view"), time_bucket("timestamp", bucket_seconds).alias("time_bucket")
@@ -69,6 +73,9 @@ def consecutive_views(timed_views: DataFrame, bucket_seconds: int = SESSION_GAP_
     inside = Window.partitionBy("user_id", "time_bucket").orderBy("view")
     across = Window.partitionBy("user_id").orderBy("time_bucket")
     ends = rows.groupBy("user_id", "time_bucket").agg(F.min("view").alias("first"), F.max("view").alias("last"))
+    if longest_gap is not None:
+        start = F.col("time_bucket") * bucket_seconds
+        ends = ends.where((F.unix_seconds("first.ts") < start + longest_gap) | (F.unix_seconds("last.ts") >= start + bucket_seconds - longest_gap))
     within = rows.select("user_id", F.lag("view").over(inside).alias("previous"), "view")
     between = ends.select("user_id", F.lag("last").over(across).alias("previous"), F.col("first").alias("view"))
     return within.unionByName(between).where("previous is not null")
@@ -111,7 +118,7 @@ def peak_open_sessions(sessions: DataFrame) -> DataFrame:
 
 def view_steps(timed_views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Consecutive pairs of views in one session: user, from and to (wiki, article)."""
-    return consecutive_views(timed_views).where(_gap() <= gap_seconds).select(
+    return consecutive_views(timed_views, STEP_BUCKET_GAPS * gap_seconds, gap_seconds).where(_gap() <= gap_seconds).select(
         "user_id",
         F.col("previous.wiki").alias("from_wiki"),
         F.col("previous.article").alias("from_article"),
