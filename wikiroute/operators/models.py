@@ -23,6 +23,7 @@ from wikiroute.operators import events as ev
 from wikiroute.operators.profiles import view_order
 from wikiroute.operators.ranking import top_k_per_group
 from wikiroute.operators.sessions import user_sessions
+from wikiroute.sources.tables import stored
 
 
 def _utc_hour_of_day(ts: str) -> Column:
@@ -96,6 +97,8 @@ def user_activity_clusters(timed_complete: DataFrame, k: int = 5, seed: int = 7)
         "user_id", "views", "sessions", "wikis", "articles", "views_per_session", "day_sin", "day_cos",
         F.log1p("views").alias("log_views"), F.log1p("sessions").alias("log_sessions"), F.log1p("articles").alias("log_articles"),
     )
+    # Every stage reads the features again, and k-means many times: the log is read for them once.
+    feats = stored(feats, "activity_features")
     estimator = Pipeline(stages=[
         VectorAssembler(inputCols=list(ACTIVITY_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
