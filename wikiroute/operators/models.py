@@ -165,6 +165,8 @@ def stay_on_wiki_model(complete: DataFrame) -> DataFrame:
     so held-out accuracy can be read off the ``test`` rows.
     """
     data = stay_features(complete).withColumn("second_same_wiki", F.coalesce("second_same_wiki", F.lit(0.0)))
+    # Fitting and scoring both read the features: the log is read for them once.
+    data = stored(data, "stay_features")
     estimator = Pipeline(stages=[
         FeatureHasher(inputCols=["first_wiki"], outputCol="first_wiki_vec", numFeatures=1024),
         VectorAssembler(
