@@ -56,9 +56,8 @@ NUMBER_NAME = r"(?i)\b(?:phone|telephone|tel|mobile|fax|ssn|social security)(?:
 # Numbers in groups are judged apart from other candidates.
 GROUPED = r"^\(?[0-9]+[)\x20./-][0-9()\x20./-]+$"
 
-# Candidates to fit on, and how many of either sort one document may give.
+# All candidates are fitted on, and weigh together as much as this many at most.
 FIT_ROWS = 20_000
-PER_DOCUMENT = 16
 TREES, DEPTH = 8, 3
 # Spans that are gathered at a time.
 BLOCK = 256
@@ -192,47 +191,35 @@ class SecretModel:
         return self.score(span_features(span)) >= F.when(span["text"].rlike(GROUPED), least[0]).otherwise(least[1])
 
 
-def _sample(docs: DataFrame, text_column: str, id_column: str, rows: int) -> DataFrame:
-    """Features of about ``rows`` candidates at most, spread over all documents.
+def candidates(docs: DataFrame, text_column: str = "text", rows: int = FIT_ROWS) -> DataFrame:
+    """Features of every candidate, with its label and weight.
 
-    Grouped numbers and others, certain and not, each give up to a quarter.
-
-    Hashes of document id and position choose them, so that neither one long
-    document nor the order of the rows decides what the trees see.
+    Grouped numbers and others, certain and not, are four sorts; a common
+    one is given less weight for each, so that it does not decide alone what
+    the trees see: each sort weighs as much as a quarter of ``rows`` at most.
     """
-    def some(grouped: bool, known: bool) -> Column:
-        sort = F.filter("spans", lambda x: (x["grouped"] == F.lit(grouped)) & (x["label"] == F.lit(float(known))))
-        return F.slice(F.array_sort(sort), 1, PER_DOCUMENT)
-
-    def placed(x: Column) -> Column:
-        return F.struct(F.xxhash64("id", x["start"]).alias("place"), x["text"].rlike(GROUPED).alias("grouped"), _certain(x).cast("double").alias("label"), x.alias("span"))
-
-    spans = docs.select(F.col(id_column).alias("id"), _found(F.col(text_column), "secret").alias("spans")).where(F.size("spans") > 0)
-    spans = spans.select(F.transform("spans", placed).alias("spans"))
-    spans = spans.select(F.explode(F.concat(*(some(g, k) for g in (True, False) for k in (True, False)))).alias("x")).select("x.*")
+    spans = docs.select(F.explode(_found(F.col(text_column), "secret")).alias("span"))
     features = [f.alias(f"f{i}") for i, f in enumerate(span_features(F.col("span")))]
-    found = written(spans.select("label", "grouped", "place", *features), "secret_candidates")
-    sizes = found.groupBy("label", "grouped").agg(F.count("*").alias("size")).collect()
-    share = F.coalesce(*(F.when((F.col("label") == r["label"]) & (F.col("grouped") == r["grouped"]), rows / 4 / r["size"]) for r in sizes), F.lit(0.0))
-    # Hashed again, as the places left over from long documents are the least ones.
-    at = F.pmod(F.xxhash64("place"), F.lit(1 << 30)) / (1 << 30)
-    return found.where(at < share)
+    sort = [_certain(F.col("span")).cast("double").alias("label"), F.col("span.text").rlike(GROUPED).alias("grouped")]
+    found = written(spans.select(*sort, *features), "secret_candidates")
+    sizes = found.groupBy("label", "grouped").agg(F.count("*").alias("size"))
+    return found.join(F.broadcast(sizes), ["label", "grouped"]).withColumn("weight", F.least(F.lit(1.0), F.lit(rows / 4) / F.col("size"))).drop("size")
 
 
-def fit(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", rows: int = FIT_ROWS) -> SecretModel | None:
-    """Fit the trees on about ``rows`` candidates of ``docs`` at most.
+def fit(docs: DataFrame, text_column: str = "text", rows: int = FIT_ROWS) -> SecretModel | None:
+    """Fit the trees on all candidates of ``docs``, which weigh as much as ``rows`` at most.
 
     Candidates in a certain form (such as those assigned to a telling name, or
     with the prefix of access keys) are the true ones.  The features leave names and
     prefixes out, so that the trees learn what such values look like.
     Without candidates of both sorts there is no model.
     """
-    sample = _sample(docs, text_column, id_column, rows)
-    names = [c for c in sample.columns if c not in ("label", "grouped", "place")]
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(sample).checkpoint()
+    found = candidates(docs, text_column, rows)
+    names = [c for c in found.columns if c not in ("label", "grouped", "weight")]
+    table = VectorAssembler(inputCols=names, outputCol="features").transform(found).checkpoint()
     if table.select("label").distinct().count() < 2:
         return None
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(table)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(table)
     model = SecretModel(list(fitted._java_obj.trees()), list(fitted.treeWeights), {})
     score = model.score([F.col(c) for c in names])
     least = table.where("label = 1").groupBy("grouped").agg(F.percentile_approx(score, 1 - KEPT, 10_000).alias("score"))
