@@ -78,3 +78,8 @@ def test_heaviest_user_of_the_log_is_flagged(spark, data_root):
     heaviest = top_users_by_lines(spark, folder).where("rank = 1").first()
     assert top.user_id == heaviest.user_id
     assert top.reason == "share" and top.share > 0.05
+
+
+@pytest.mark.parametrize("name", ["user_activity_clusters", "stay_on_wiki_model"])
+def test_scores_come_from_stored_features(spark, data_root, name):
+    assert not any("view_log" in path for path in getattr(mq, name)(spark, f"{data_root}/sf0.001").inputFiles())
