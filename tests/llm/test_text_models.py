@@ -76,3 +76,8 @@ def test_draw_is_exact(spark):
     assert [resampling.kth_largest(values, "v", k) for k in range(1, 9)] == [9, 9, 9, 5, 1, 1, 0.5, -3]
 
 
+def test_every_labelled_document_is_fitted_on(spark):
+    # Made-up words, each in just as many toxic documents as it takes to count as typical.
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 40, F.format_string("bad%d", F.floor(F.col("id") / 4))).otherwise("fine").alias("text"))
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic")))
+    assert len(model.feature) == 10

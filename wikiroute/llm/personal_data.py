@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -206,6 +207,15 @@ def candidates(docs: DataFrame, text_column: str = "text", rows: int = FIT_ROWS)
     return found.join(F.broadcast(sizes), ["label", "grouped"]).withColumn("weight", F.least(F.lit(1.0), F.lit(rows / 4) / F.col("size"))).drop("size")
 
 
+def bins(rows: int) -> int:
+    """How many bins the trees need to take their split points from all ``rows``.
+
+    Spark looks for split points in about 10,000 rows, or in as many as the
+    square of the bins if that is more.
+    """
+    return 32 if rows <= 10_000 else isqrt(rows) + 1
+
+
 def fit(docs: DataFrame, text_column: str = "text", rows: int = FIT_ROWS) -> SecretModel | None:
     """Fit the trees on all candidates of ``docs``, which weigh as much as ``rows`` at most.
 
@@ -219,10 +229,11 @@ def fit(docs: DataFrame, text_column: str = "text", rows: int = FIT_ROWS) -> Sec
     table = VectorAssembler(inputCols=names, outputCol="features").transform(found).checkpoint()
     if table.select("label").distinct().count() < 2:
         return None
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(table)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins(table.count()), seed=1, weightCol="weight").fit(table)
     model = SecretModel(list(fitted._java_obj.trees()), list(fitted.treeWeights), {})
     score = model.score([F.col(c) for c in names])
-    least = table.where("label = 1").groupBy("grouped").agg(F.percentile_approx(score, 1 - KEPT, 10_000).alias("score"))
+    certain = table.where("label = 1").select("grouped", score.alias("score"))
+    least = certain.groupBy("grouped").agg(F.expr(f"percentile_disc({1 - KEPT:.4f}) WITHIN GROUP (ORDER BY score)").alias("score"))
     model.thresholds = {r["grouped"]: r["score"] for r in least.collect()}
     return model
 

@@ -19,12 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wikiroute.llm.arrays import Words, slices
+from wikiroute.llm.groups import written
 from wikiroute.sources.tables import read_table
 
 FEATURE_BITS = 20
 GRADES = 4
-# Labelled documents that the model is fitted on, at most.
-FIT_ROWS = 20_000
 
 # Runs of letters and digits; all bytes beyond ASCII belong to letters.
 _LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)], dtype=np.uint8)
@@ -64,25 +63,26 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 1500, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds with the greatest likelihood of the grades, by gradient steps with momentum."""
+def fit_ordinal(x: np.ndarray, grade: np.ndarray, times: np.ndarray, steps: int = 1500, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds with the greatest likelihood of the grades, by gradient steps with momentum; row i counts ``times[i]`` times."""
     levels = np.arange(GRADES - 1)
     weight, first, gaps = np.zeros(x.shape[1]), 1.0, np.zeros(GRADES - 2)
     speed = [np.zeros_like(weight), 0.0, np.zeros_like(gaps)]
     above = (grade[:, None] > levels).astype(float)
+    share = times[:, None] / times.sum()
     for _ in range(steps):
         # Thresholds ascend: each gap is the exponential of a free value.
         thresholds = first + np.r_[0, np.cumsum(np.exp(gaps))]
-        error = (_logistic((x @ weight)[:, None] - thresholds) - above) / len(x)
+        error = (_logistic((x @ weight)[:, None] - thresholds) - above) * share
         down = -error.sum(0)
-        slope = [x.T @ error.sum(1) + ridge * weight / len(x), down.sum(), np.cumsum(down[:0:-1])[::-1] * np.exp(gaps)]
+        slope = [x.T @ error.sum(1) + ridge * weight / times.sum(), down.sum(), np.cumsum(down[:0:-1])[::-1] * np.exp(gaps)]
         speed = [0.9 * s + g for s, g in zip(speed, slope)]
         weight, first, gaps = weight - 2 * speed[0], first - 2 * speed[1], gaps - 0.5 * speed[2]
     return weight, first + np.r_[0, np.cumsum(np.exp(gaps))]
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", rows: int = FIT_ROWS) -> SeverityModel:
-    """Fit the model on at most ``rows`` labelled documents, chosen by a hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> SeverityModel:
+    """Fit the model on all labelled documents.
 
     The labels tell toxic documents from others.  Toxic ones are graded by
     how many different words typical of toxic documents they hold: the
@@ -90,36 +90,40 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     words are those in far more toxic documents than chance allows; only
     they are features.  Without toxic labels, every text is grade 0.
     """
-    chosen = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    chosen = chosen.groupBy(F.col(id_column).alias("id")).agg((F.max(label_column) > 0).alias("toxic")).orderBy(F.xxhash64("id")).limit(rows)
-    sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    graded = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+    graded = graded.groupBy(F.col(id_column).alias("id")).agg((F.max(label_column) > 0).alias("toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, text in slices(batch, batch["text"]):
                 row, feature = features(text)
                 pairs = np.unique(row << FEATURE_BITS | feature)
-                edges = np.searchsorted(pairs >> FEATURE_BITS, np.arange(1, len(text)))
-                own = np.split((pairs & (1 << FEATURE_BITS) - 1).astype("<i4"), edges)
-                yield pa.RecordBatch.from_arrays([part["toxic"], pa.array([x.tobytes() for x in own], pa.binary())], ["toxic", "features"])
-
-    found = sample.select("text", "toxic").mapInArrow(run, "toxic boolean, features binary").toArrow()
-    toxic = found["toxic"].to_numpy().astype(bool)
-    sets = [np.frombuffer(x, "<i4") for x in found["features"].to_pylist()]
-    if not toxic.any() or toxic.all():
-        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(GRADES - 1, 30.0 if not toxic.any() else -30.0))
-    size = 1 << FEATURE_BITS
-    bad = np.bincount(np.concatenate([s for s, t in zip(sets, toxic) if t]), minlength=size)
-    all_of_them = np.bincount(np.concatenate(sets), minlength=size)
-    expected = all_of_them * toxic.mean()
-    typical = np.flatnonzero((bad >= max(4, 0.005 * toxic.sum())) & (bad - expected > 6 * np.sqrt(expected)) & (bad > 0.8 * all_of_them))
+                edges = np.searchsorted(pairs >> FEATURE_BITS, np.arange(len(text) + 1)).astype(np.int32)
+                own = pa.ListArray.from_arrays(pa.array(edges), pa.array((pairs & (1 << FEATURE_BITS) - 1).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part["id"], own], ["id", "features"])
+
+    # Joined by their words' numbers, which are much shorter than the texts.
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    worded = texts.mapInArrow(run, T.StructType([texts.schema["id"], T.StructField("features", T.ArrayType(T.IntegerType()))]))
+    found = written(worded.join(graded, "id").select("toxic", "features"), "labelled_words")
+    total, toxic = found.agg(F.count("*"), F.count_if("toxic")).first()
+    if toxic in (0, total):
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(GRADES - 1, -30.0 if toxic else 30.0))
+    held = found.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("all"))
+    expected = F.col("all") * (toxic / total)
+    often = (F.col("bad") >= max(4, 0.005 * toxic)) & (F.col("bad") > 0.8 * F.col("all"))
+    typical = np.array(sorted(r.feature for r in held.where(often & (F.col("bad") - expected > 6 * F.sqrt(expected))).select("feature").collect()), np.int64)
+    # Texts with the same typical words teach the same: each such set comes once, with its number of texts.
+    own = F.array_intersect("features", F.array(*map(F.lit, typical.tolist())).cast("array<int>"))
+    sets = found.groupBy("toxic", own.alias("own")).count().orderBy("toxic", "own").toArrow()
     x = np.zeros((len(sets), len(typical)))
-    for i, s in enumerate(sets):
-        x[i, np.searchsorted(typical, np.intersect1d(s, typical))] = 1
-    held = x.sum(1)
-    cuts = np.quantile(held[toxic], [1 / 3, 2 / 3])
-    grade = np.where(toxic, 1 + (held[:, None] > cuts).sum(1), 0)
-    return SeverityModel(typical, *fit_ordinal(x, grade))
+    for i, s in enumerate(sets["own"].to_pylist()):
+        x[i, np.searchsorted(typical, s)] = 1
+    bad, times, size = sets["toxic"].to_numpy().astype(bool), sets["count"].to_numpy(), x.sum(1).astype(int)
+    up_to = np.cumsum(np.bincount(size[bad], times[bad]))
+    cuts = np.searchsorted(up_to, [(toxic - 1) // 3, 2 * (toxic - 1) // 3], side="right")
+    grade = np.where(bad, 1 + (size[:, None] > cuts).sum(1), 0)
+    return SeverityModel(typical, *fit_ordinal(x, grade, times))
 
 
 def score(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
