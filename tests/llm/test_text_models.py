@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wikiroute.llm import resampling, toxicity
@@ -81,3 +82,13 @@ def test_every_labelled_document_is_fitted_on(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 40, F.format_string("bad%d", F.floor(F.col("id") / 4))).otherwise("fine").alias("text"))
     model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic")))
     assert len(model.feature) == 10
+
+
+@pytest.mark.parametrize("id_type", ["long", "string", "int"])
+def test_words_of_texts_without_a_label_are_left_out(spark, id_type):
+    graded = spark.range(0, 20_000, 10).select(F.col("id").cast(id_type))
+    texts = spark.range(20_000).select(F.col("id").cast("string" if id_type == "string" else "long"), F.lit("a word").alias("text"))
+    found = toxicity.labelled_words(texts, graded)
+    assert found.join(graded, "id").count() == 2_000
+    # Ids of another type than the labels' are left to the join.
+    assert found.count() == 20_000 if id_type == "int" else found.count() < 4_000

@@ -25,6 +25,9 @@ from wikiroute.sources.tables import read_table
 FEATURE_BITS = 20
 GRADES = 4
 
+# The most bits kept to tell which documents have a label: 8 MB.
+MOST_SLOTS = 1 << 26
+
 # Runs of letters and digits; all bytes beyond ASCII belong to letters.
 _LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)], dtype=np.uint8)
 
@@ -81,20 +84,37 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, times: np.ndarray, steps: int
     return weight, first + np.r_[0, np.cumsum(np.exp(gaps))]
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> SeverityModel:
-    """Fit the model on all labelled documents.
+def _slots(ids: DataFrame) -> np.ndarray:
+    """One bit for each value of a hash of ``id``, set where a row has it.
 
-    The labels tell toxic documents from others.  Toxic ones are graded by
-    how many different words typical of toxic documents they hold: the
-    thirds with few, more and most of them are grades 1, 2 and 3.  Typical
-    words are those in far more toxic documents than chance allows; only
-    they are features.  Without toxic labels, every text is grade 0.
+    There are at least 16 bits for each row, but no more than ``MOST_SLOTS``
+    in all; their number is a power of two.
     """
-    graded = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    graded = graded.groupBy(F.col(id_column).alias("id")).agg((F.max(label_column) > 0).alias("toxic"))
+    slots = min(MOST_SLOTS, 1 << max(15, (16 * ids.count()).bit_length()))
+    at = F.pmod(F.xxhash64("id"), F.lit(slots)) + 1
+    found = ids.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    held = np.zeros((slots >> 15, 1 << 12), np.uint8)
+    for row in found.collect():
+        held[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return held.ravel()
+
+
+def labelled_words(texts: DataFrame, graded: DataFrame) -> DataFrame:
+    """The distinct hashed words, ``features``, of each text whose ``id`` is in ``graded``, and of a few others.
+
+    Most texts without a label are told by a hash of their id, so that their
+    words need not be sent to a join with the labels.  The more labels there
+    are beyond a sixteenth of ``MOST_SLOTS``, the more others stay.
+    """
+    # Equal ids of different types have different hashes: then all texts stay.
+    alike = texts.schema["id"].dataType == graded.schema["id"].dataType
+    slots = texts.sparkSession.sparkContext.broadcast(_slots(graded.select("id")) if alike else np.full(1, 255, np.uint8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = slots.value
         for batch in batches:
+            at = batch["hash"].to_numpy() & 8 * len(held) - 1
+            batch = batch.filter(pa.array(held[at >> 3] >> (at & 7) & 1 == 1))
             for part, text in slices(batch, batch["text"]):
                 row, feature = features(text)
                 pairs = np.unique(row << FEATURE_BITS | feature)
@@ -102,9 +122,24 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
                 own = pa.ListArray.from_arrays(pa.array(edges), pa.array((pairs & (1 << FEATURE_BITS) - 1).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part["id"], own], ["id", "features"])
 
+    result = T.StructType([texts.schema["id"], T.StructField("features", T.ArrayType(T.IntegerType()))])
+    return texts.withColumn("hash", F.xxhash64("id")).mapInArrow(run, result)
+
+
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> SeverityModel:
+    """Fit the model on all labelled documents.
+
+    The labels tell toxic documents from others.  Toxic ones are graded by
+    how many different words typical of toxic documents they hold: the
+    thirds with few, more and most of them are grades 1, 2 and 3.  Typical
+    words are those in far more toxic documents than chance allows; only
+    they are features.  Without toxic labels, every text is grade 0.
+    """
+    graded = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+    graded = graded.groupBy(F.col(id_column).alias("id")).agg((F.max(label_column) > 0).alias("toxic"))
+
     # Joined by their words' numbers, which are much shorter than the texts.
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    worded = texts.mapInArrow(run, T.StructType([texts.schema["id"], T.StructField("features", T.ArrayType(T.IntegerType()))]))
+    worded = labelled_words(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), graded)
     found = written(worded.join(graded, "id").select("toxic", "features"), "labelled_words")
     total, toxic = found.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic in (0, total):
