@@ -162,3 +162,18 @@ def test_redelivered_lines_pass_once_across_restarts(spark, data_root, scratch):
     assert normalized(found.collect()) == normalized(ev.redelivery_dedup(log).collect())
     # Lines of files long past are forgotten.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 0.05 * log.count()
+
+
+def test_state_of_redelivery_job_has_few_partitions(spark, scratch):
+    source, cores = os.path.join(scratch, "landing"), spark.sparkContext.defaultParallelism
+    spark.createDataFrame([("x", "logs/2024/05/01/00/a.log", 1)], jobs.LANDING_SCHEMA).write.parquet(source)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 5 * cores)
+    try:
+        query = jobs.start_redelivery_removal(jobs.landing_stream(spark, source), os.path.join(scratch, "table"), os.path.join(scratch, "ckpt"))
+        assert spark.conf.get(name) == str(5 * cores)
+    finally:
+        spark.conf.set(name, before)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == jobs.STATE_PARTITIONS_PER_CORE * cores

@@ -40,6 +40,26 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+# Partitions of a stream's state for each core.
+STATE_PARTITIONS_PER_CORE = 2
+
+
+def _start_with_few_state_partitions(writer, spark: SparkSession, available_now: bool) -> StreamingQuery:
+    """Start a query whose state has a few partitions per core at most.
+
+    Every partition writes files of its own in every micro-batch, and a
+    stream cannot join small partitions.  A query keeps the settings it was
+    started with, so the session gets its own back at once.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def typed_event_stream(lines: DataFrame) -> DataFrame:
     parsed = ev.parse_events(lines, keep=("log_file", "line_no"))
     return ev.with_event_date(parsed).select(*EVENT_TABLE_COLUMNS)
@@ -80,7 +100,7 @@ def start_redelivery_removal(
         .dropDuplicatesWithinWatermark(["log_file", "line_no"]).select("raw", "log_file", "line_no")
     )
     writer = once.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start()
+    return _start_with_few_state_partitions(writer, lines.sparkSession, available_now)
 
 
 def start_quarantine(
