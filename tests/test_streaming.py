@@ -177,3 +177,16 @@ def test_state_of_redelivery_job_has_few_partitions(spark, scratch):
         spark.conf.set(name, before)
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == jobs.STATE_PARTITIONS_PER_CORE * cores
+
+
+def test_views_of_one_bucket_are_merged_without_state_in_memory(spark, scratch):
+    # Made-up lines: views of one half hour in three batches, the second of which is late; the last batch is compacted.
+    source, out = os.path.join(scratch, "landing"), os.path.join(scratch, "sessions")
+    for i, time_of_day in enumerate(["10:10", "10:05", "10:20"]):
+        row = (f"s|w|<134>2024-05-01T{time_of_day}:00Z|u|/w?a={i}&c=1", f"f{i}", 1)
+        spark.createDataFrame([row], jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_user_sessions(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt"), compact_every=2)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    found = [(r.session_no, r.views, r.first_article, r.last_article) for r in jobs.read_user_sessions(spark, out).collect()]
+    assert found == [(1, 3, "1", "2")]

@@ -6,9 +6,9 @@ the same code runs on a laptop folder or on shared cluster storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -159,14 +159,22 @@ class ChangelogTable:
 
     With ``partition_by``, some of the keys, files are kept apart by their
     values: a filter on them after :meth:`read` leaves the other files unread.
+
+    With ``merge``, an aggregate function for each column that is no key, a
+    batch adds to a key's row instead of replacing it: the rows that batches
+    wrote for a key are merged by these functions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20,
+        partition_by: Sequence[str] = (), merge: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
         self.partition_by = list(partition_by)
+        self.merge = merge
         self._snapshots = BatchSnapshots(spark, f"{self.root}/snapshots")
 
     def _change_folder(self, batch_id: int) -> str:
@@ -200,6 +208,8 @@ class ChangelogTable:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        if self.merge:
+            return rows.groupBy(*self.keys).agg(*[merged(c).alias(c) for c, merged in self.merge.items()])
         cols = [c for c in rows.columns if c not in (*self.keys, "_batch")]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
@@ -224,5 +234,5 @@ class ChangelogTable:
             self._snapshots.write(batch_id, {"data": table}, self.partition_by)
 
     def read(self, schema: str) -> DataFrame:
-        """The current table: each key's row from the latest batch that changed it."""
+        """The current table: each key's row from the latest batch that changed it, or merged from all batches."""
         return self._fold(schema)

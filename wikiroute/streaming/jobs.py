@@ -247,6 +247,8 @@ BUCKET_SCHEMA = (
     "first STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>, "
     "last STRUCT<ts: TIMESTAMP, article: STRING, wiki: STRING>"
 )
+# How summaries of one bucket's views are put together.
+BUCKET_MERGE = {"views": F.sum, "first": F.min, "last": F.max}
 
 
 def start_user_sessions(
@@ -259,22 +261,22 @@ def start_user_sessions(
 ) -> StreamingQuery:
     """Sessionize each user's timed views as they arrive, late views included.
 
-    The state store keeps one summary per user and time bucket, as
-    :func:`~wikiroute.operators.sessions.view_buckets` defines them, so a
-    very active user's state is spread over many tasks.  A micro-batch
-    writes only the buckets it changed; :func:`read_user_sessions` numbers
-    the sessions from them.
+    The users' session state is a table with one summary per user and time
+    bucket, as :func:`~wikiroute.operators.sessions.view_buckets` defines
+    them, so a very active user's state is spread over many tasks, and no
+    state has to fit in memory, however long the log.  A micro-batch adds
+    the summaries of its own views, which are merged with those of earlier
+    batches; :func:`read_user_sessions` numbers the sessions from them.
     """
-    table = ChangelogTable(lines.sparkSession, output_root, keys=BUCKET, compact_every=compact_every)
-    buckets = view_buckets(_timed_complete(lines), gap_seconds)
+    table = ChangelogTable(lines.sparkSession, output_root, keys=BUCKET, compact_every=compact_every, merge=BUCKET_MERGE)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, batch)
+        table.write(batch_id, view_buckets(batch, gap_seconds))
 
-    writer = buckets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = _timed_complete(lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
 def read_user_sessions(spark: SparkSession, output_root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The current sessions of a :func:`start_user_sessions` job with the same gap."""
-    return sessions_of_buckets(ChangelogTable(spark, output_root, keys=BUCKET).read(BUCKET_SCHEMA), gap_seconds)
+    return sessions_of_buckets(ChangelogTable(spark, output_root, keys=BUCKET, merge=BUCKET_MERGE).read(BUCKET_SCHEMA), gap_seconds)
