@@ -1,15 +1,18 @@
 """Erasing users, publishing under pseudonyms, and counts that hide small groups."""
 
+import datetime as dt
 import hashlib
 import hmac
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import normalized, spark_rows
 from wikiroute.operators import events as ev
 from wikiroute.operators import privacy
 from wikiroute.operators import profiles as pr
+from wikiroute.operators.audience import public_view_counts
 from wikiroute.plans import audience_queries as aq
 from wikiroute.plans import privacy_jobs
 
@@ -93,3 +96,46 @@ def test_public_counts_hide_small_groups(spark, data_root):
     assert rows and min(r.users for r in rows) >= 10
     assert any(r.article_id is None for r in rows) and any(r.article_id for r in rows)
     assert len(spark_rows(aq.public_view_counts(spark, folder, min_readers=10**9))) == 0
+
+
+def _public_by_hand(views, least):
+    """The counts by going through the views of each wiki and day in turn."""
+    found = set()
+    for group in {(wiki, at.date()) for _, at, _, wiki in views}:
+        rows = [(user, article) for user, at, article, wiki in views if (wiki, at.date()) == group]
+        readers = {a: len({u for u, article in rows if article == a}) for _, a in rows}
+        own = {a for a, n in readers.items() if n >= least}
+        rest = {u for u, a in rows if a not in own and u is not None}
+        if set(readers) - own and len(rest) < least and own:
+            own.remove(min(own, key=lambda a: (readers[a], a)))
+        found |= {(*group, a, sum(article == a for _, article in rows), readers[a]) for a in own}
+        shared = [(u, a) for u, a in rows if a not in own]
+        if len(users := {u for u, _ in shared if u is not None}) >= least:
+            found.add((*group, None, len(shared), len(users)))
+    return found
+
+
+def test_public_counts_read_the_views_once(spark):
+    days = [dt.datetime(2024, 5, d, 12) for d in (1, 2)]
+    views = []
+    for i, day in enumerate(days):
+        # Too few readers of small articles: "a" joins them, at equal readers before "b"; one of them reads both.
+        views += [(f"u{n}", day, article, "short") for article in "ba" for n in range(3 + i)] + [("u0", day, "x", "short"), ("new", day, "y", "short")]
+        # Enough readers of small articles, one of them without an id, and repeated views.
+        views += [(f"u{n}", day, f"x{n}", "long") for n in range(4)] * 2 + [(None, day, "x", "long"), ("", day, "x", "long")]
+        views += [(f"u{n}", day, "a", "long") for n in range(3)]
+        # Nothing to join, nothing to hide, and only a reader without an id to hide.
+        views += [("u", day, "a", "alone")] + [(f"u{n}", day, "a", "open") for n in range(5)]
+        views += [(f"u{n}", day, "a", "unknown") for n in range(5)] + [(None, day, "b", "unknown")]
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user):
+        seen.add(1)
+        return user
+
+    rows = spark.createDataFrame(views, "user_id string, timestamp timestamp, article_id string, wiki_id string")
+    found = public_view_counts(rows.withColumn("user_id", counted("user_id")), min_readers=3).collect()
+    assert len(found) == len({tuple(r) for r in found})
+    assert {(r.wiki_id, r.day, r.article_id, r.views, r.users) for r in found} == _public_by_hand(views, 3)
+    assert seen.value == len(views)

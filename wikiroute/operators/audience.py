public_view_counts: count the readers once and join them once

Symptom: The query parsed the log three times and shuffled over eight times the size of its input.
Evidence: On 4.06 million log lines (0.09 GB) it read 12.2 million rows and wrote 775 MB of shuffle data; the readers per article were counted anew for each of three uses.
Fix: The readers are counted once and stored with the totals of their article. One grouping gives the rows of the articles and the shared rows; only wikis and days whose shared row has too few readers are looked at again.
Effect: at 1 GB of input CPU 1926 -> 944 s, shuffle 7.54 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.44 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8268 -> 3995 s, shuffle 42.66 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 8.45 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1747 -> 996 s, shuffle 7.54 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.44 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiroute.functions import logs
+from wikiroute.sources.tables import stored
 
 # Each summary takes 16 KB at most and estimates with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -77,18 +78,30 @@ def public_view_counts(timed_views: DataFrame, min_readers: int = 10) -> DataFra
     Articles with fewer share one row of their wiki and day, whose
     ``article_id`` is NULL.  Where all of these have too few readers
     together, the least read of the other articles joins them; where there is
-    none, the wiki and day are left out.
+    none, the wiki and day are left out.  The readers and counts on the way
+    are tables in the session's shared folder.
     """
     group = ["wiki_id", "day"]
+    article = [*group, "article_id"]
     readers = timed_views.groupBy("wiki_id", logs.utc_date("timestamp").alias("day"), "article_id", "user_id").agg(F.count("*").alias("views"))
-    articles = readers.groupBy(*group, "article_id").agg(F.sum("views").alias("views"), F.count("*").alias("users"))
-    own, few = articles.where(F.col("users") >= min_readers), articles.where(F.col("users") < min_readers)
-
-    rest = readers.join(few.select(*group, "article_id"), [*group, "article_id"], "left_semi").groupBy(*group).agg(F.countDistinct("user_id").alias("rest"))
-    least = own.groupBy(*group).agg(F.min(F.struct("users", "article_id")).alias("least"))
-    moved = least.join(rest.where(F.col("rest") < min_readers), group).select(*group, F.col("least.article_id").alias("article_id"))
-
-    hidden = few.select(*group, "article_id").unionByName(moved)
-    shared = readers.join(hidden, [*group, "article_id"], "left_semi").groupBy(*group).agg(F.sum("views").alias("views"), F.countDistinct("user_id").alias("users"))
-    shared = shared.where(F.col("users") >= min_readers).select(*group, F.lit(None).cast("string").alias("article_id"), "views", "users")
-    return own.join(moved, [*group, "article_id"], "left_anti").select(shared.columns).unionByName(shared)
+    # Both totals are kept with the readers, so that the two sides of the join need the same readers, who are counted once.
+    articles = readers.groupBy(*article).agg(F.sum("views").alias("article_views"), F.count("*").alias("article_users"))
+    readers = stored(readers.join(articles, article), "article_readers")
+
+    few = F.col("article_users") < min_readers
+    total = {name: F.max(F.when(~few, F.col(f"article_{name}"))) for name in ("views", "users")}
+    counts = readers.groupBy(*group, F.when(~few, F.col("article_id")).alias("article_id")).agg(
+        F.coalesce(total["views"], F.sum("views")).alias("views"),
+        F.coalesce(total["users"], F.countDistinct(F.when(few, F.col("user_id")))).alias("users"),
+    )
+    counts = stored(counts, "article_counts")
+    own, rest = counts.where("article_id is not null"), counts.where("article_id is null")
+
+    # One row for a wiki and day at most, whose readers alone are counted again.
+    short = rest.where(F.col("users") < min_readers).select(*group)
+    least = own.join(short, group, "left_semi").groupBy(*group).agg(F.min(F.struct("users", "article_id")).alias("least"))
+    moved = stored(least.select(*group, F.col("least.article_id").alias("moved")), "moved_articles")
+    hidden = readers.join(moved, group).where(few | (F.col("article_id") == F.col("moved")))
+    joined = hidden.groupBy(*group).agg(F.lit(None).cast("string").alias("article_id"), F.sum("views").alias("views"), F.countDistinct("user_id").alias("users"))
+    shared = rest.unionByName(joined).where(F.col("users") >= min_readers)
+    return own.join(moved.withColumnRenamed("moved", "article_id"), article, "left_anti").unionByName(shared)
