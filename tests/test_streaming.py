@@ -117,6 +117,20 @@ def test_hourly_batch_writes_only_touched_hours(spark, scratch):
     assert got == [(10, 3, 2), (12, 1, 1)]
 
 
+def test_hourly_batch_adds_its_own_counters(spark, scratch):
+    # Made-up lines: one reader comes back in each batch, one has an empty id; every second batch is folded into a snapshot.
+    source, out = os.path.join(scratch, "landing"), os.path.join(scratch, "hourly")
+    for i, users in enumerate([["u", "u", ""], ["u"], ["", "u"], ["v", "v"]]):
+        rows = [(f"s|w|<134>2024-05-01T10:0{n}:00Z|{user}|/w?a=1&c=1", f"f{i}", n) for n, user in enumerate(users)]
+        spark.createDataFrame(rows, jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_wiki_hourly_views(jobs.landing_stream(spark, source), out, os.path.join(scratch, "ckpt"), compact_every=2)
+        query.awaitTermination()
+        assert not query.recentProgress[0]["stateOperators"]
+    changes = ChangelogTable(spark, os.path.join(out, "readers"), keys=jobs.HOUR).changes(2, jobs.READER_SCHEMA)
+    assert sorted((r.user_id, r.views) for r in changes.collect()) == [("", 1), ("u", 1)]
+    assert [(r.views, r.users) for r in jobs.read_wiki_hourly_views(spark, out).collect()] == [(8, 3)]
+
+
 def test_sessions_stream_equals_batch_sessions(spark, data_root, scratch):
     source = os.path.join(scratch, "landing")
     log = _landing(spark, data_root, source, groups=6)

wiki_hourly_views_stream: keep the hourly counters once, in their table

Symptom: Every micro-batch kept its counters twice, in the state store and in a table, and read those it had just written twice more to find the hours to count again.
Evidence: On 4.06 million log lines (0.09 GB) it read 20.0 million rows, sorted the table to find each counter's latest value, and took 2080 MB in an executor.
Fix: The table of readers is the job's only state. A micro-batch adds the counters of its own views, which are summed up, and its hours are looked up once. A job started before this change needs a new checkpoint and an empty output folder.
Effect: at 1 GB of input CPU 1684 -> 990 s, shuffle 1.66 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.93 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 26341 -> 3540 s, shuffle 12.57 -> 10.10 GB, spill 0.17 -> 0.00 GB, read 24.35 -> 17.73 GB, longest task 595 -> 36 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1496 -> 920 s, shuffle 1.65 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.93 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -185,28 +185,32 @@ def start_wiki_hourly_views(
 ) -> StreamingQuery:
     """Views and distinct users per wiki and event hour, updated as lines arrive, late lines included.
 
-    The state store keeps one counter per (wiki, hour, user).  A micro-batch
-    emits the counters it changed; these are added to a table of readers,
-    from which only the hours they belong to are counted again.  That table
-    is kept by date, and only the dates of these hours are read.
+    The job's state is a table with one counter per (wiki, hour, user).  A
+    micro-batch adds the counters of its own views, which are summed up with
+    those of earlier batches, and only the hours they belong to are counted
+    again.  That table is kept by date, and only the dates of these hours are
+    read.  A job whose checkpoint still has these counters in Spark's state
+    store has to start anew, with an empty output folder.
     """
     spark = lines.sparkSession
-    readers = ChangelogTable(spark, f"{output_root}/readers", keys=["event_date", *HOUR, "user_id"], compact_every=compact_every, partition_by=["event_date"])
+    readers = ChangelogTable(spark, f"{output_root}/readers", keys=["event_date", *HOUR, "user_id"], compact_every=compact_every, partition_by=["event_date"], merge={"views": F.sum})
     hours = ChangelogTable(spark, f"{output_root}/hours", keys=HOUR, compact_every=compact_every)
     keyed = _timed_complete(lines).select("wiki_id", logs.utc_hour_start("timestamp").alias("window_start"), "user_id")
-    counters = keyed.groupBy(*HOUR, "user_id").agg(F.count(F.lit(1)).alias("views"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        readers.write(batch_id, batch.withColumn("event_date", logs.utc_date("window_start")))
-        touched = readers.changes(batch_id, READER_SCHEMA).select("event_date", *HOUR).distinct()
+        counters = batch.groupBy(*HOUR, "user_id").agg(F.count(F.lit(1)).alias("views"))
+        readers.write(batch_id, counters.withColumn("event_date", logs.utc_date("window_start")))
+        # The hours of one batch are few beside its counters; they give the dates to read, and then the hours to count.
+        touched = readers.changes(batch_id, READER_SCHEMA).select("event_date", *HOUR).distinct().persist()
         dates = [row.event_date for row in touched.select("event_date").distinct().collect()]
         near = readers.read(READER_SCHEMA).where(F.col("event_date").isin(dates))
         hourly = near.join(touched.select(*HOUR), HOUR, "left_semi").groupBy(*HOUR).agg(
             F.sum("views").alias("views"), F.count(F.lit(1)).alias("users")
         )
         hours.write(batch_id, hourly)
+        touched.unpersist()
 
-    writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
